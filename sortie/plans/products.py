@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from sortie.plans import bottles as bottle_plans
 from sortie.plans import catalog as catalog_plans
 from sortie.plans import feeds
+from sortie.plans import reports
 from sortie.plans.feeds import Campaign
+from sortie.operators import spatial
 from sortie.sources import particles
 from sortie.session import pin_utc
 
@@ -124,3 +126,145 @@ def bottle_merge(spark: SparkSession, root: str) -> DataFrame:
     c = campaign(spark, root)
     bottles = bottle_plans.tidy_lab_results(c.tables.bottle_results)
     return bottle_plans.bottle_merge(bottles, c.merged_series(), c.flights())
+
+
+# ------------------------------------------------------------------ regions and report tables
+
+
+def _polygons(c: Campaign) -> DataFrame:
+    return spatial.build_polygons(c.tables.region_vertices)
+
+
+def region_polygons(spark: SparkSession, root: str) -> DataFrame:
+    """One closed ring per survey region."""
+    return _polygons(campaign(spark, root))
+
+
+def merged_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Every merged bucket of science flights tagged with the region(s) holding it."""
+    c = campaign(spark, root)
+    return reports.merged_regions(c.science_merged(), _polygons(c))
+
+
+def regional_nox(spark: SparkSession, root: str) -> DataFrame:
+    """Detected level-flight NO and NO2 above 8000 m inside the survey regions."""
+    c = campaign(spark, root)
+    return reports.regional_nox(c.merged_series(), _polygons(c))
+
+
+def nox_altitude_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Altitude against time since each flight's first retained regional row."""
+    return reports.nox_altitude_profile(regional_nox(spark, root))
+
+
+def nox_by_region_altitude(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of detected regional NO and NO2 per species, region and 1000 m altitude."""
+    return reports.nox_by_region_altitude(regional_nox(spark, root))
+
+
+def approx_nox_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentiles of detected regional NO and NO2."""
+    return reports.approx_nox_quantiles(regional_nox(spark, root))
+
+
+def lod_exceedance_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Share of 10 s values above the detection limit per region, species and altitude."""
+    c = campaign(spark, root)
+    return reports.lod_exceedance_by_region(reports.merged_regions(c.science_merged(), _polygons(c), keep_all=True))
+
+
+def time_in_region(spark: SparkSession, root: str) -> DataFrame:
+    """Time each flight spent inside each survey region."""
+    return reports.time_in_region(merged_regions(spark, root))
+
+
+def region_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Separate visits of each flight to each region."""
+    c = campaign(spark, root)
+    return reports.region_visits(c.science_merged(), _polygons(c))
+
+
+def region_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """One track line per flight and region."""
+    return reports.region_tracks(merged_regions(spark, root))
+
+
+def altitude_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Track lines split by runs of constant 200 m altitude band."""
+    return reports.altitude_tracks(campaign(spark, root).science_merged())
+
+
+def altitude_bin_domain(spark: SparkSession, root: str) -> DataFrame:
+    """Every 200 m band from zero to the highest band flown."""
+    return reports.altitude_bin_domain(altitude_tracks(spark, root))
+
+
+def level_legs(spark: SparkSession, root: str) -> DataFrame:
+    """Level-flight legs of every science flight."""
+    return reports.level_legs(campaign(spark, root).science_merged())
+
+
+def stratospheric_intrusions(spark: SparkSession, root: str) -> DataFrame:
+    """Episodes of stratospheric air with a methane check."""
+    return reports.stratospheric_intrusions(campaign(spark, root).science_merged())
+
+
+def altitude_band_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Time and mean NO, NO2 and ozone per flight in the cruise altitude bands."""
+    return reports.altitude_band_summary(campaign(spark, root).science_merged())
+
+
+def nox_vertical_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean NO, NO2, ozone and CO2 per flight in 200 m bands."""
+    return reports.nox_vertical_profile(campaign(spark, root).science_merged())
+
+
+def pseudo_log_nox(spark: SparkSession, root: str) -> DataFrame:
+    """NO and NO2 on the signed pseudo-log and log10 scales."""
+    return reports.pseudo_log_nox(campaign(spark, root).science_merged())
+
+
+def overview_series(spark: SparkSession, root: str) -> DataFrame:
+    """Altitude, NO, NO2, CO2, O3 and CH4 against elapsed time, with labels."""
+    return reports.overview_series(campaign(spark, root).science_merged())
+
+
+def stratosphere_series(spark: SparkSession, root: str) -> DataFrame:
+    """Altitude, ozone, humidity, methane and NOx above 6000 m against elapsed time."""
+    return reports.stratosphere_series(campaign(spark, root).science_merged())
+
+
+def ams_series(spark: SparkSession, root: str) -> DataFrame:
+    """Altitude and aerosol composition against time for flights with aerosol data."""
+    return reports.ams_series(campaign(spark, root).science_merged())
+
+
+def sp2_series(spark: SparkSession, root: str) -> DataFrame:
+    """Altitude and black carbon against time for flights with black-carbon data."""
+    return reports.sp2_series(campaign(spark, root).science_merged())
+
+
+def merged_long(spark: SparkSession, root: str) -> DataFrame:
+    """The merged table in long form, nulls kept."""
+    return reports.merged_long(campaign(spark, root).merged_series())
+
+
+def _bottles_by_region(c: Campaign) -> DataFrame:
+    bottles = bottle_plans.tidy_lab_results(c.tables.bottle_results)
+    merged_bottles = bottle_plans.bottle_merge(bottles, c.merged_series(), c.flights())
+    return reports.bottle_regions(merged_bottles, _polygons(c))
+
+
+def bottle_composition(spark: SparkSession, root: str) -> DataFrame:
+    """VOC composition of each bottle with stacked extents and total."""
+    return reports.bottle_composition(_bottles_by_region(campaign(spark, root)))
+
+
+def bottle_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Where each bottle was filled, with its chart index and labels."""
+    return reports.bottle_locations(_bottles_by_region(campaign(spark, root)))
+
+
+def bottle_voc_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Mean VOC per region and species across all bottles."""
+    return reports.bottle_voc_by_region(bottle_composition(spark, root))
