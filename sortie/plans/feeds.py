@@ -380,3 +380,29 @@ def add_aircraft(df: DataFrame, flights_b: DataFrame, flight_col: str = "flightN
     """Attach each row's aircraft from the measured flight dimension (null when unknown)."""
     dim = flights_b.select(F.col("flightNumber").alias("_f"), F.col("aircraft").alias(out))
     return df.join(dim, F.col(flight_col) == F.col("_f"), "left").drop("_f")
+
+
+# --------------------------------------------------------------------------- size distributions
+
+
+def size_distributions_10s(regridded: DataFrame, flights_b: DataFrame) -> DataFrame:
+    """Regridded scans on the 10 s clock of the file's flight.
+
+    Scan times count from midnight of the flight's take-off day; each scan lands
+    in the bucket holding its time.  Per flight and bucket: the mean total count and
+    the mean concentration of each output bin, as an array in bin order.
+    """
+    flight = F.lower(F.trim(F.regexp_extract(F.col("path"), r"SMPS_([^/]*?)\.csv$", 1)))
+    days = flights_b.select(F.col("flightNumber").alias("_f"), F.col("dateOfFlight").alias("_day")).where(F.col("_day").isNotNull())
+    rows = regridded.withColumn("_f", flight).join(days, "_f").withColumn(
+        "date", floor_time(timestamp_from_seconds(F.col("_day"), F.col("seconds_since_midnight")), 10)
+    )
+    per_bin = rows.groupBy(F.col("_f").alias("flightNumber"), "date", "diameter_start").agg(
+        F.avg("n_out").alias("n_out"), F.avg("total").alias("total")
+    )
+    return per_bin.groupBy("flightNumber", "date").agg(
+        F.avg("total").alias("smps_total"),
+        F.transform(
+            F.sort_array(F.collect_list(F.struct("diameter_start", "n_out"))), lambda s: s["n_out"]
+        ).alias("smps_dndlogdp"),
+    )

@@ -8,13 +8,15 @@ once per call through :class:`sortie.plans.feeds.Campaign`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sortie.plans import bottles as bottle_plans
 from sortie.plans import catalog as catalog_plans
 from sortie.plans import feeds
 from sortie.plans import reports
 from sortie.plans.feeds import Campaign
-from sortie.operators import spatial
+from sortie.operators import clipping, density, sizedist, spatial
+from sortie.operators.joins import bounded_broadcast, materialize
 from sortie.sources import particles
 from sortie.session import pin_utc
 
@@ -268,3 +270,77 @@ def bottle_locations(spark: SparkSession, root: str) -> DataFrame:
 def bottle_voc_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Mean VOC per region and species across all bottles."""
     return reports.bottle_voc_by_region(bottle_composition(spark, root))
+
+
+# ------------------------------------------------------------------ densities, backgrounds, events
+
+
+def _nox_log_values(spark: SparkSession, root: str) -> DataFrame:
+    return materialize(reports.nox_log_values(regional_nox(spark, root)))
+
+
+def nox_density(spark: SparkSession, root: str) -> DataFrame:
+    """Exact Gaussian kernel density of log10 NO and NO2 per species, region and altitude."""
+    return density.kde_exact(_nox_log_values(spark, root), ["spec", "region", "alt1000"])
+
+
+def nox_density_binned(spark: SparkSession, root: str) -> DataFrame:
+    """Linearly binned kernel density, within 1 % of the exact one, for large inputs."""
+    return density.kde_binned(_nox_log_values(spark, root), ["spec", "region", "alt1000"])
+
+
+def nox_background(spark: SparkSession, root: str) -> DataFrame:
+    """Background NO and NO2 per flight by iterative three-sigma clipping of 10 s values."""
+    c = campaign(spark, root)
+    values = reports.nitrate_values(c.tidy_nitrates())
+    return clipping.sigma_clip(values, ["flightNumber", "spec"], x="mr").select(
+        "flightNumber", "spec", "background", "sd", "n_total", "n_kept", "rounds"
+    )
+
+
+def plume_events(spark: SparkSession, root: str) -> DataFrame:
+    """NO plume encounters above each flight's clipped background."""
+    c = campaign(spark, root)
+    background = clipping.sigma_clip(reports.nitrate_values(c.tidy_nitrates()), ["flightNumber", "spec"], x="mr")
+    return reports.plume_events(c.merged_series(), bounded_broadcast(background))
+
+
+# ------------------------------------------------------------------ particle-size distributions
+
+
+def parse_size_scans(spark: SparkSession, root: str) -> DataFrame:
+    """Complete particle-size scans with diameters, counts, time and total."""
+    return sizedist.parse_size_scans(campaign(spark, root).tables.instrument_text)
+
+
+def size_bins_from_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """log10 diameter bins between consecutive lower bounds of each named grid."""
+    return sizedist.bins_from_bounds(campaign(spark, root).tables.size_bounds)
+
+
+def size_bins_from_centres(spark: SparkSession, root: str) -> DataFrame:
+    """Default bins of each size file from its first complete scan."""
+    return sizedist.bins_from_centres(parse_size_scans(spark, root))
+
+
+def size_distributions(spark: SparkSession, root: str) -> DataFrame:
+    """Every complete scan regridded onto its file's default bins."""
+    return sizedist.size_distributions(materialize(parse_size_scans(spark, root)))
+
+
+def size_distributions_on_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Every complete scan regridded onto each named common grid."""
+    c = campaign(spark, root)
+    scans = sizedist.parse_size_scans(c.tables.instrument_text)
+    return sizedist.size_distributions_on_grids(scans, sizedist.bins_from_bounds(c.tables.size_bounds))
+
+
+def merge_size_distributions(spark: SparkSession, root: str) -> DataFrame:
+    """The merged table with particle-size distributions on the standard grid beside the other aerosols."""
+    c = campaign(spark, root)
+    scans = sizedist.parse_size_scans(c.tables.instrument_text)
+    grid = sizedist.bins_from_bounds(c.tables.size_bounds).where(F.col("grid") == "standard")
+    regridded = sizedist.size_distributions_on_grids(scans, grid)
+    totals = scans.select("path", "scan", "total")
+    size_10s = feeds.size_distributions_10s(regridded.join(totals, ["path", "scan"]), c.flights())
+    return c.merged_series().join(size_10s, ["flightNumber", "date"], "left")

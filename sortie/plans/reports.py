@@ -439,3 +439,36 @@ def bottle_voc_by_region(composition: DataFrame) -> DataFrame:
         F.countDistinct(valued).alias("n_flights"),
         F.avg("value").alias("mean_value"),
     )
+
+
+# ------------------------------------------------------------------ densities and backgrounds
+
+
+def nox_log_values(regional: DataFrame) -> DataFrame:
+    """log10 of positive detected mixing ratios with species, region and 1000 m altitude."""
+    return with_alt1000(regional.where(F.col("mr") > 0)).select(
+        "spec", "region", "alt1000", F.log10("mr").alias("x")
+    )
+
+
+def nitrate_values(tidy: DataFrame) -> DataFrame:
+    """Non-null 10 s NO and NO2 mixing ratios per flight in long form."""
+    return split_species(tidy, ["flightNumber", "date"], stats=("mr",)).where(F.col("mr").isNotNull())
+
+
+def plume_events(merged: DataFrame, background: DataFrame, nsigma: float = 3.0) -> DataFrame:
+    """Runs of consecutive buckets where NO exceeds the flight's clipped background by ``nsigma`` sd."""
+    bg = background.where(F.col("spec") == "no").select("flightNumber", F.col("background").alias("_bg"), F.col("sd").alias("_sd"))
+    rows = merged.select("flightNumber", "date", "no_mr", "no2_mr", "ALT_GIN").join(bg, "flightNumber", "left")
+    rows = rows.withColumn(
+        "plume", F.coalesce(F.col("no_mr") > F.col("_bg") + nsigma * F.col("_sd"), F.lit(False))
+    )
+    ev = label_islands(rows, ["flightNumber"], "date", "plume", out="_ev").where("plume")
+    return ev.groupBy("flightNumber", "_ev").agg(
+        F.min("date").alias("start"),
+        F.max("date").alias("end"),
+        F.count(F.lit(1)).alias("n_buckets"),
+        F.max("no_mr").alias("peak_no"),
+        F.max_by("no2_mr", F.struct(F.col("no_mr"), -micros("date"))).alias("no2_at_peak"),
+        F.avg("ALT_GIN").alias("mean_alt"),
+    ).drop("_ev")
