@@ -7,9 +7,12 @@ once per call through :class:`sortie.plans.feeds.Campaign`.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sortie.plans import audits
 from sortie.plans import bottles as bottle_plans
 from sortie.plans import catalog as catalog_plans
 from sortie.plans import feeds
@@ -18,7 +21,7 @@ from sortie.plans.feeds import Campaign
 from sortie.operators import clipping, density, sizedist, spatial
 from sortie.operators.joins import bounded_broadcast, materialize
 from sortie.sources import particles
-from sortie.session import pin_utc
+from sortie.session import pin_utc, scratch_path
 
 
 def campaign(spark: SparkSession, root: str) -> Campaign:
@@ -344,3 +347,97 @@ def merge_size_distributions(spark: SparkSession, root: str) -> DataFrame:
     totals = scans.select("path", "scan", "total")
     size_10s = feeds.size_distributions_10s(regridded.join(totals, ["path", "scan"]), c.flights())
     return c.merged_series().join(size_10s, ["flightNumber", "date"], "left")
+
+
+# ------------------------------------------------------------------ audits and validation
+
+
+def core_quality_report(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
+    """Validation of the core feed per flight; rows with null or short arrays go to a quarantine table."""
+    c = campaign(spark, root)
+    target = quarantine_path or scratch_path(spark, "core-quarantine")
+    audits.core_quarantine(c.tables.core_samples).write.mode("overwrite").parquet(target)
+    return audits.core_quality_report(c.tables.core_samples)
+
+
+def nitrate_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Flag, spike and missing-value counts of the raw NO and NO2 feed per flight and species."""
+    return audits.nitrate_quality_report(campaign(spark, root).nitrate_current())
+
+
+def revision_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Newest listed revision against revisions present in each decoded feed."""
+    t = campaign(spark, root).tables
+    return audits.revision_audit(
+        t.file_listing, {"core": t.core_samples, "nitrates": t.nitrate_samples, "fgga": t.fgga_samples}
+    )
+
+
+def feed_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Merged buckets with data per flight and feed."""
+    return audits.feed_coverage(campaign(spark, root).merged_series())
+
+
+def fgga_window_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """FGGA rows inside and outside each flight's airborne window."""
+    c = campaign(spark, root)
+    return audits.fgga_window_coverage(c.fgga_current(), c.windows())
+
+
+def bottle_flight_check(spark: SparkSession, root: str) -> DataFrame:
+    """Bottle flight labels checked against the airborne window holding the fill start."""
+    c = campaign(spark, root)
+    return audits.bottle_flight_check(bottle_plans.tidy_lab_results(c.tables.bottle_results), c.flights())
+
+
+def flight_summary_stats(spark: SparkSession, root: str) -> DataFrame:
+    """One summary row per science flight."""
+    c = campaign(spark, root)
+    bottles = bottle_plans.tidy_lab_results(c.tables.bottle_results)
+    return audits.flight_summary_stats(c.flights(), c.merged_series(), bottles)
+
+
+def first_science_flight(c: Campaign):
+    """The science flight with the lowest code that has an airborne window (a small lookup)."""
+    return (
+        c.flights()
+        .where((F.col("kind") == "science") & F.col("startDate").isNotNull())
+        .orderBy("flightNumber")
+        .select("flightNumber", "startDate", "dateOfFlight")
+        .first()
+    )
+
+
+def nitrate_time_slice(spark: SparkSession, root: str, flight: str | None = None, t0=None, t1=None, names=None) -> DataFrame:
+    """Full-rate NO and NO2 of one flight in a closed time range.
+
+    Without arguments: the first science flight from take-off over 5,500 s.
+    """
+    c = campaign(spark, root)
+    if flight is None or t0 is None or t1 is None:
+        first = first_science_flight(c)
+        if first is None:
+            return audits.nitrate_time_slice(c.nitrate_current(), "", None, None)
+        flight = first["flightNumber"]
+        t0 = first["startDate"]
+        t1 = t0 + datetime.timedelta(seconds=5500)
+    return audits.nitrate_time_slice(c.nitrate_current(), flight, t0, t1, names)
+
+
+def compare_resolutions(spark: SparkSession, root: str, flight: str | None = None, segments=None) -> DataFrame:
+    """NO and NO2 of one flight at 0.1 s and 10 s over labelled segments.
+
+    Without arguments: the first science flight, segments A and B of 300 s starting
+    60 s and 600 s after take-off (bounds in seconds since the take-off day's midnight).
+    """
+    c = campaign(spark, root)
+    first = first_science_flight(c) if flight is None else (
+        c.flights().where(F.col("flightNumber") == flight).select("flightNumber", "startDate", "dateOfFlight").first()
+    )
+    if first is None:
+        return audits.compare_resolutions(c.nitrates_10hz(), c.merged_series(), "", datetime.datetime(1970, 1, 1), [])
+    day = first["dateOfFlight"]
+    if segments is None:
+        start = (first["startDate"] - day).total_seconds()
+        segments = [("A", start + 60, start + 360), ("B", start + 600, start + 900)]
+    return audits.compare_resolutions(c.nitrates_10hz(), c.merged_series(), first["flightNumber"], day, segments)
