@@ -21,7 +21,8 @@ from sortie.plans.feeds import Campaign
 from sortie.operators import clipping, density, sizedist, spatial
 from sortie.operators.joins import bounded_broadcast, materialize
 from sortie.sources import particles
-from sortie.session import pin_utc, scratch_path
+from sortie.session import pin_utc, scratch_path, table_path
+from sortie.streaming import incremental
 
 
 def campaign(spark: SparkSession, root: str) -> Campaign:
@@ -441,3 +442,38 @@ def compare_resolutions(spark: SparkSession, root: str, flight: str | None = Non
         start = (first["startDate"] - day).total_seconds()
         segments = [("A", start + 60, start + 360), ("B", start + 600, start + 900)]
     return audits.compare_resolutions(c.nitrates_10hz(), c.merged_series(), first["flightNumber"], day, segments)
+
+
+# ------------------------------------------------------------------ streaming
+
+
+def stream_nitrates_10s(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """10 s NO and NO2 maintained by a stream over the nitrate files (run until caught up)."""
+    state = state_dir or incremental.new_state_dir(spark, "stream-nitrates")
+    core = campaign(spark, root).tables.core_samples
+    return incremental.stream_nitrates_10s(spark, table_path(root, "nitrate_samples"), core, state)
+
+
+def stream_core_10s(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """10 s core table maintained by a stream over the core files."""
+    state = state_dir or incremental.new_state_dir(spark, "stream-core")
+    return incremental.stream_core_10s(spark, table_path(root, "core_samples"), state)
+
+
+def stream_flight_windows(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Airborne windows maintained with per-flight streaming state."""
+    state = state_dir or incremental.new_state_dir(spark, "stream-windows")
+    return incremental.stream_flight_windows(spark, table_path(root, "core_samples"), state)
+
+
+def stream_merged_series(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Merged 10 s table maintained while all feeds stream in."""
+    state = state_dir or incremental.new_state_dir(spark, "stream-merged")
+    paths = {name: table_path(root, name) for name in incremental.FEED_TABLES}
+    return incremental.stream_merged_series(spark, paths, campaign(spark, root).tables.flight_list, state)
+
+
+def stream_size_distributions(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Particle-size files regridded once each as their lines land."""
+    state = state_dir or incremental.new_state_dir(spark, "stream-sizes")
+    return incremental.stream_size_distributions(spark, table_path(root, "instrument_text"), state)

@@ -69,3 +69,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Path of a landed table ``name`` under ``root``."""
     return os.path.join(root, f"{name}.parquet")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system (local, HDFS or an object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p))
