@@ -311,10 +311,10 @@ class Campaign:
     caller can write, join or aggregate further.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
-        self.tables = CampaignTables(spark, root)
+        self.tables = CampaignTables(spark, root, overrides)
         self._memo: dict[str, DataFrame] = {}
 
     def _once(self, key: str, build) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sortie.plans import audits
 from sortie.plans import bottles as bottle_plans
+from sortie.plans import build as build_plans
 from sortie.plans import catalog as catalog_plans
 from sortie.plans import feeds
 from sortie.plans import reports
@@ -477,3 +478,12 @@ def stream_size_distributions(spark: SparkSession, root: str, state_dir: str | N
     """Particle-size files regridded once each as their lines land."""
     state = state_dir or incremental.new_state_dir(spark, "stream-sizes")
     return incremental.stream_size_distributions(spark, table_path(root, "instrument_text"), state)
+
+
+# ------------------------------------------------------------------ build
+
+
+def campaign_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build every campaign table in dependency order into ``out`` (a fresh folder by default)."""
+    pin_utc(spark)
+    return build_plans.build_campaign(spark, root, out or scratch_path(spark, "campaign"))

@@ -102,13 +102,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class CampaignTables:
-    """The landed tables of one campaign folder, read lazily with their schemas."""
+    """The landed tables of one campaign folder, read lazily with their schemas.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``overrides`` replaces named tables with given DataFrames (for example a
+    snapshot of the feeds as they stood at an earlier build).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
+        self.overrides = dict(overrides or {})
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name in self.overrides:
+            return self.overrides[name]
         if name in SCHEMAS:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
