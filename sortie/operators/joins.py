@@ -2,11 +2,12 @@
 
 Dimension tables of a campaign (flights, airborne windows, revisions, regions,
 size grids) grow with the number of flights, not with the sample rate, but their
-size is still measured before they are broadcast.  ``bounded_broadcast``
-materialises the table once in the checkpoint folder (which also cuts its
-lineage, so a lost executor does not recompute the scan it came from), counts it,
-and returns a broadcast hint only under the bound.  Above the bound the caller's
-join falls back to a shuffle join chosen by Catalyst and AQE.
+size is still measured before they are broadcast.  ``bounded_broadcast`` caches
+the table (its lineage is one scan and one aggregate, so a lost executor simply
+recomputes it), counts it, and returns a broadcast hint only under the bound.
+Above the bound the caller's join falls back to a shuffle join chosen by Catalyst
+and AQE.  ``materialize`` instead writes a reliable checkpoint, for results whose
+lineage is long (iterative loops) or expensive to recompute.
 """
 
 from __future__ import annotations
@@ -27,7 +28,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Materialise a small derived table and mark it for broadcast if it is within ``max_rows``."""
-    df = materialize(df)
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    """Cache a small derived table, count it, and mark it for broadcast if it has at most ``max_rows``."""
+    df = df.cache()
+    n = df.count()
+    if n <= max_rows:
+        return F.broadcast(df)
+    return df

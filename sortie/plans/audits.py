@@ -16,7 +16,7 @@ from sortie.operators.intervals import range_join
 from sortie.operators.joins import bounded_broadcast
 from sortie.operators.revisions import latest_revisions
 from sortie.plans.catalog import parse_listing
-from sortie.plans.feeds import NITRATE_NAME_PATTERN
+from sortie.plans.feeds import nitrate_name_parts
 from sortie.plans.reports import split_species
 from sortie.sources.tables import FAST_CORE_VARIABLES
 
@@ -78,11 +78,10 @@ def core_quarantine(core: DataFrame) -> DataFrame:
 
 def nitrate_quality_report(nitrate_current: DataFrame) -> DataFrame:
     """Per flight and species: ticks, flag counts, spikes and missing values of the raw 10 Hz feed."""
-    spec = F.regexp_extract("name", NITRATE_NAME_PATTERN, 1)
-    stat = F.regexp_extract("name", NITRATE_NAME_PATTERN, 2)
+    spec, stat, valid = nitrate_name_parts("name")
     value = F.nanvl(F.col("value"), F.lit(None).cast("double"))
-    rows = nitrate_current.select("flightNumber", "date", spec.alias("spec"), stat.alias("stat"), value.alias("value")).where(
-        F.col("spec") != ""
+    rows = nitrate_current.where(valid).select(
+        "flightNumber", "date", spec.alias("spec"), stat.alias("stat"), value.alias("value")
     )
     ticks = rows.groupBy("flightNumber", "date", "spec").agg(
         *[F.max(F.when(F.col("stat") == s, F.col("value"))).alias(s) for s in ("mr", "u", "lod", "flag")]

@@ -26,10 +26,18 @@ BUCKET = "_b10"
 FAST_RATE_HZ = 32
 NITRATE_SPECIES = ("no", "no2")
 NITRATE_STATS = ("mr", "u", "lod", "flag")
-NITRATE_NAME_PATTERN = r"^(no2?)_(mr|u|lod|flag)$"
 NITRATE_FLAGS_KEPT = (0.0, 1.0, 2.0)
 
 
+def nitrate_name_parts(name: str) -> tuple[Column, Column, Column]:
+    """Species, statistic and validity of a nitrate variable name '<spec>_<stat>'."""
+    n = F.col(name)
+    spec = F.substring_index(n, "_", 1)
+    stat = F.substring_index(n, "_", -1)
+    valid = spec.isin(*NITRATE_SPECIES) & stat.isin(*NITRATE_STATS) & (F.length(n) == F.length(spec) + F.length(stat) + 1)
+    return spec, stat, valid
+
+
 # --------------------------------------------------------------------------- windows
 
 
@@ -137,13 +145,12 @@ def nitrate_ticks(nitrate_current: DataFrame, windows_b: DataFrame) -> DataFrame
     this partitioning.  Repeated rows collapse in the per-tick pivot.
     """
     w = windows_b.select("flightNumber", "startDate", "endDate")
-    spec = F.regexp_extract("name", NITRATE_NAME_PATTERN, 1)
-    stat = F.regexp_extract("name", NITRATE_NAME_PATTERN, 2)
+    spec, stat, valid = nitrate_name_parts("name")
     rows = (
-        nitrate_current.join(w, "flightNumber")
+        nitrate_current.where(valid)
+        .join(w, "flightNumber")
         .where(F.col("date").between(F.col("startDate"), F.col("endDate")))
         .select("flightNumber", "date", spec.alias("spec"), stat.alias("stat"), nan_to_null("value").alias("value"))
-        .where(F.col("spec") != "")
         .withColumn(BUCKET, floor_time("date", 10))
         .repartition("flightNumber", BUCKET)
     )
