@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortie.operators.joins import bounded_broadcast
+from sortie.operators.quantiles import exact_quantiles
 
 INV_SQRT_2PI = 1.0 / math.sqrt(2.0 * math.pi)
 EXACT_QUANTILE_MAX_ROWS = 100_000
@@ -51,18 +52,19 @@ def grid_range(values: DataFrame, x: str = "x") -> tuple[float | None, float | N
 def group_statistics(values: DataFrame, by: Sequence[str], x: str = "x", exact: bool = True) -> DataFrame:
     """Count, sd, quartiles, smallest value and bandwidth of groups with at least two rows.
 
-    With ``exact`` the quartiles interpolate between order statistics.  Otherwise
-    groups up to ``EXACT_QUANTILE_MAX_ROWS`` still use exact quartiles and larger
-    ones a mergeable sketch whose rank error is at most n/1e6, which keeps the
-    bandwidth within a fraction of a percent without holding a large group's values.
+    With ``exact`` the quartiles interpolate between order statistics and come
+    from :func:`exact_quantiles`, which never holds a large group in one task.
+    Otherwise groups up to ``EXACT_QUANTILE_MAX_ROWS`` still use exact quartiles
+    and larger ones a mergeable sketch whose rank error is at most n/1e6, which
+    keeps the bandwidth within a fraction of a percent in a single pass.
     """
+    by = list(by)
     if exact:
-        stats = values.groupBy(*by).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.stddev_samp(x).alias("sd"),
-            F.percentile(x, [0.25, 0.75]).alias("_q"),
-            F.min(x).alias("xmin"),
+        moments = values.groupBy(*by).agg(
+            F.count(F.lit(1)).alias("n"), F.stddev_samp(x).alias("sd"), F.min(x).alias("xmin")
         ).where(F.col("n") >= 2)
+        quartiles = exact_quantiles(values, by, x, [0.25, 0.75], out="_q").drop("n")
+        stats = moments.join(quartiles, by)
         q25, q75 = F.col("_q")[0], F.col("_q")[1]
     else:
         counts = values.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)

@@ -166,7 +166,7 @@ def nox_altitude_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def nox_by_region_altitude(spark: SparkSession, root: str) -> DataFrame:
     """Statistics of detected regional NO and NO2 per species, region and 1000 m altitude."""
-    return reports.nox_by_region_altitude(regional_nox(spark, root))
+    return reports.nox_by_region_altitude(materialize(regional_nox(spark, root)))
 
 
 def approx_nox_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -23,6 +23,7 @@ from sortie.functions.values import (
     pseudo_log,
     round_to,
 )
+from sortie.operators.quantiles import exact_quantiles
 from sortie.operators.spatial import tag_regions, track_path
 from sortie.operators.timeseries import elapsed_seconds, flag_level_flight, flight_window, label_islands, label_runs
 from sortie.sources.tables import VOC_SPECIES
@@ -89,19 +90,22 @@ def with_alt1000(df: DataFrame) -> DataFrame:
 
 
 def nox_by_region_altitude(regional: DataFrame) -> DataFrame:
-    """Count, flights, mean, extremes and exact median of detected NO and NO2 per group."""
-    return (
-        with_alt1000(regional)
-        .groupBy("spec", "region", "alt1000")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.countDistinct("flightNumber").alias("n_flights"),
-            F.avg("mr").alias("mean_mr"),
-            F.min("mr").alias("min_mr"),
-            F.max("mr").alias("max_mr"),
-            F.percentile("mr", 0.5).alias("median_mr"),
-        )
+    """Count, flights, mean, extremes and exact median of detected NO and NO2 per group.
+
+    The median comes from :func:`exact_quantiles`, so a group holding most of the
+    rows is resolved by distributed passes rather than inside one task.
+    """
+    keys = ["spec", "region", "alt1000"]
+    rows = with_alt1000(regional)
+    stats = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.countDistinct("flightNumber").alias("n_flights"),
+        F.avg("mr").alias("mean_mr"),
+        F.min("mr").alias("min_mr"),
+        F.max("mr").alias("max_mr"),
     )
+    median = exact_quantiles(rows, keys, "mr", [0.5], out="_q").select(*keys, F.col("_q")[0].alias("median_mr"))
+    return stats.join(median, keys, "left")
 
 
 def approx_nox_quantiles(regional: DataFrame, accuracy: int = 10_000) -> DataFrame:
