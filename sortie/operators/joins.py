@@ -2,12 +2,15 @@
 
 Dimension tables of a campaign (flights, airborne windows, revisions, regions,
 size grids) grow with the number of flights, not with the sample rate, but their
-size is still measured before they are broadcast.  ``bounded_broadcast`` caches
-the table (its lineage is one scan and one aggregate, so a lost executor simply
-recomputes it), counts it, and returns a broadcast hint only under the bound.
-Above the bound the caller's join falls back to a shuffle join chosen by Catalyst
-and AQE.  ``materialize`` instead writes a reliable checkpoint, for results whose
-lineage is long (iterative loops) or expensive to recompute.
+size is still measured before they are broadcast.  ``bounded_broadcast`` writes
+the table to the reliable checkpoint folder, counts it, and returns a broadcast
+hint only under the bound.  Above the bound the caller's join falls back to a
+shuffle join chosen by Catalyst and AQE.  The checkpoint (rather than an
+in-memory cache) matters twice: a lost executor cannot take the measured table
+with it, and a later query over the same paths cannot pick up a stale copy,
+since Spark matches cached data by plan and a re-read of a folder that has
+grown since has the same plan.  ``materialize`` is the same lineage cut without
+the size check, for results of iterative loops or expensive plans.
 """
 
 from __future__ import annotations
@@ -28,8 +31,8 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Cache a small derived table, count it, and mark it for broadcast if it has at most ``max_rows``."""
-    df = df.cache()
+    """Checkpoint a small derived table, count it, and mark it for broadcast if it has at most ``max_rows``."""
+    df = materialize(df)
     n = df.count()
     if n <= max_rows:
         return F.broadcast(df)

@@ -47,12 +47,13 @@ def _targets(counts: DataFrame, by: list[str], probs: Sequence[float]) -> DataFr
     ranks = []
     for i, p in enumerate(probs):
         h = (F.col("_n") - 1).cast("double") * F.lit(float(p))
-        lo = F.floor(h).cast("long")
-        ranks.append(F.struct(F.lit(i).alias("_p"), lo.alias("_k"), (h - lo).alias("_frac")))
+        lo = F.floor(h)
+        weights = [(F.ceil(h) - h).alias("_wlo"), (h - lo).alias("_whi")]
+        ranks.append(F.struct(F.lit(i).alias("_p"), lo.cast("long").alias("_k"), *weights))
     per_prob = counts.select(*by, "_n", "_min", "_max", F.inline(F.array(*ranks)))
     rank_pair = F.array(F.col("_k"), F.least(F.col("_k") + 1, F.col("_n") - 1))
     return per_prob.select(
-        *by, "_n", "_p", "_k", "_frac", "_min", "_max", F.explode(F.array_distinct(rank_pair)).alias("_r")
+        *by, "_n", "_p", "_k", "_wlo", "_whi", "_min", "_max", F.explode(F.array_distinct(rank_pair)).alias("_r")
     )
 
 
@@ -132,10 +133,11 @@ def exact_quantiles(
     resolved = bounded_broadcast(_narrow(large_vals, by, targets, bins, gather_rows))
     lo = resolved.select(*by, F.col("_r").alias("_k"), F.col("_v").alias("_vk"))
     hi = resolved.select(*by, (F.col("_r") - 1).alias("_k"), F.col("_v").alias("_vk1"))
-    per_prob = targets.select(*by, "_p", "_k", "_frac").distinct()
-    per_prob = (
-        _join(_join(per_prob, lo, [*by, "_k"], "left"), hi, [*by, "_k"], "left")
-        .withColumn("_q", F.col("_vk") + F.col("_frac") * (F.coalesce(F.col("_vk1"), F.col("_vk")) - F.col("_vk")))
+    per_prob = targets.select(*by, "_p", "_k", "_wlo", "_whi").distinct()
+    # the same weighting of the two order statistics as Spark's percentile
+    between = F.col("_wlo") * F.col("_vk") + F.col("_whi") * F.col("_vk1")
+    per_prob = _join(_join(per_prob, lo, [*by, "_k"], "left"), hi, [*by, "_k"], "left").withColumn(
+        "_q", F.when(F.col("_whi") == 0, F.col("_vk")).otherwise(between)
     )
     qs = per_prob.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("_p", "_q"))).alias("_qs"))
     large = (

@@ -29,7 +29,7 @@ def _assert_same(actual, expected):
     assert set(actual) == set(expected)
     for g, (n, q) in expected.items():
         assert actual[g][0] == n
-        assert np.allclose(actual[g][1], q, rtol=0, atol=1e-12), (g, actual[g][1], q)
+        assert np.allclose(actual[g][1], q, rtol=1e-12, atol=1e-12), (g, actual[g][1], q)
 
 
 def test_large_groups_with_ties_nulls_and_a_null_key(spark):
@@ -41,9 +41,11 @@ def test_large_groups_with_ties_nulls_and_a_null_key(spark):
         rows += [(g, None)] * 5
     rows += [("same", 7.0)] * 60 + [("only_null", None)] + [("one", 3.25)]
     df = spark.createDataFrame(rows, "g string, x double")
-    forced = exact_quantiles(df, ["g"], "x", PROBS, max_group_rows=0, bins=8, gather_rows=16)
-    _assert_same(_by_group(forced), _expected(rows))
-    _assert_same(_by_group(exact_quantiles(df, ["g"], "x", PROBS)), _expected(rows))
+    forced = _by_group(exact_quantiles(df, ["g"], "x", PROBS, max_group_rows=0, bins=8, gather_rows=16))
+    plain = _by_group(exact_quantiles(df, ["g"], "x", PROBS))
+    _assert_same(forced, _expected(rows))
+    _assert_same(plain, _expected(rows))
+    assert forced == plain, "both paths weight the order statistics as Spark's percentile does"
 
 
 @settings(max_examples=8, deadline=None)
