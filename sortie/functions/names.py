@@ -39,6 +39,12 @@ def claimed_flight(file_name) -> Column:
     return F.trim(F.lower(F.regexp_replace(n, "_", "")))
 
 
+def parse_file_name(path) -> dict[str, Column]:
+    """File name, instrument type and claimed flight of a particle-instrument file path."""
+    name = base_name(path)
+    return {"fileName": name, "type": particle_file_type(name), "claimedFlight": claimed_flight(name)}
+
+
 # Archive file names: <type>_<yyyymmdd>_r<revision>_<flight>.<ext>
 ARCHIVE_NAME_PATTERN = r"^(.+)_(\d{8})_r(\d+)_([^.]+)\.(.+)$"
 

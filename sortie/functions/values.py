@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -94,3 +94,49 @@ def is_stratospheric(o3, rh, ch4=None, o3_min=300.0, rh_max=20.0, ch4_max=1900.0
 def classify_species(name, others) -> Column:
     """Names listed in ``others`` are 'other'; every other name is a VOC."""
     return F.when(_c(name).isin(list(others)), F.lit("other")).otherwise(F.lit("voc"))
+
+
+def sum_species(*cols) -> Column:
+    """Sum of species columns (NOx from NO and NO2); null if any is null."""
+    out = _c(cols[0])
+    for c in cols[1:]:
+        out = out + _c(c)
+    return out
+
+
+def apply_bias(value, bias, sign: float = -1.0) -> Column:
+    """Bias-corrected value ``value + sign * bias``; the instrument offset is subtracted by default."""
+    return _c(value) + F.lit(float(sign)) * _c(bias)
+
+
+def describe_sample(region, index, case, bottle) -> Column:
+    """Hover text naming a bottle's region, index in its region, case and bottle."""
+    return F.concat(
+        F.lit("Region: "),
+        _c(region),
+        F.lit("<br>Bottle Index: "),
+        _c(index).cast("string"),
+        F.lit("<br>SWAS Case: "),
+        _c(case),
+        F.lit("<br>SWAS Bottle: "),
+        _c(bottle),
+    )
+
+
+def flag_detection_limit(df: DataFrame, mr: str = "mr", u: str = "u", lod: str = "lod", out: str = "lod_flag") -> DataFrame:
+    """Add the detection flag ``mr - u < lod`` and the error bounds ``mr - u`` and ``mr + u``."""
+    return df.withColumns(
+        {out: lod_flag(mr, u, lod), f"{mr}_lower": _c(mr) - _c(u), f"{mr}_upper": _c(mr) + _c(u)}
+    )
+
+
+def filter_quality(df: DataFrame, flag: str, allowed, values=None) -> DataFrame:
+    """Keep rows whose ``flag`` is one of ``allowed``; with ``values``, mask those columns instead.
+
+    Masking keeps every row and nulls the listed values where the flag is not
+    allowed (or unknown), for wide tables that carry several species per row.
+    """
+    ok = _c(flag).isin(list(allowed))
+    if values is None:
+        return df.where(ok)
+    return df.withColumns({v: F.when(ok, _c(v)) for v in values})

@@ -52,7 +52,8 @@ def range_join(
     """Join points to every interval whose closed range holds the point's time.
 
     ``keys`` lists ``(point column, interval column)`` pairs that must also match
-    (for example the aircraft).  ``how`` is ``inner`` or ``left`` (points kept).
+    (for example the aircraft).  ``how`` is ``inner``, ``left`` (points kept) or
+    ``right`` (every exploded interval row kept).
     Null keys never match.  The interval side should already carry a broadcast
     hint when it is a measured small table.
     """
@@ -63,3 +64,67 @@ def range_join(
         cond = cond & (p[pk] == iv[ik])
     cond = cond & p[time].between(iv[start], iv[end])
     return p.join(iv, cond, how).drop(BIN_COL, "_ibin")
+
+
+def assign_interval(
+    points: DataFrame,
+    intervals: DataFrame,
+    time: str,
+    start: str,
+    end: str,
+    label: str,
+    out: str,
+    keys: Sequence[tuple[str, str]] = (),
+    width_seconds: float = 86_400.0,
+) -> DataFrame:
+    """Give each point the ``label`` of every interval whose closed range holds its time, as ``out``.
+
+    Points in no interval are dropped; a point in two overlapping intervals
+    appears once per interval.  Only ``label`` and the key columns of
+    ``intervals`` are joined, so interval columns never clash with point columns.
+    """
+    iv_cols = {label: "_iv_label", start: "_iv_start", end: "_iv_end"}
+    iv = intervals.select(
+        *[F.col(c).alias(a) for c, a in iv_cols.items()],
+        *[F.col(ik).alias(f"_iv_k{i}") for i, (_, ik) in enumerate(keys)],
+    )
+    renamed_keys = [(pk, f"_iv_k{i}") for i, (pk, _) in enumerate(keys)]
+    joined = range_join(points, iv, time, "_iv_start", "_iv_end", renamed_keys, width_seconds)
+    drop = ["_iv_start", "_iv_end", *[k for _, k in renamed_keys]]
+    if out in points.columns:
+        joined = joined.drop(out)
+    return joined.drop(*drop).withColumnRenamed("_iv_label", out)
+
+
+def interval_mean(
+    intervals: DataFrame,
+    points: DataFrame,
+    key: Sequence[str],
+    start: str,
+    end: str,
+    time: str,
+    cols: Sequence[str],
+    keys: Sequence[tuple[str, str]] = (),
+    width_seconds: float = 3_600.0,
+) -> DataFrame:
+    """Per interval, the null-skipping mean of each point column over the closed range.
+
+    ``key`` identifies an interval; every interval column is kept, and an interval
+    that holds no point keeps null means.  ``keys`` lists ``(interval column,
+    point column)`` pairs that must also match.  The join is a binned equi-join,
+    then one aggregate per interval, so no interval meets a point twice.
+    """
+    key = list(key)
+    pts = points.select(
+        F.col(time).alias("_pt_time"),
+        *[F.col(pk).alias(f"_pt_k{i}") for i, (_, pk) in enumerate(keys)],
+        *[F.col(c).alias(f"_pt_{c}") for c in cols],
+    )
+    joined = range_join(
+        pts, intervals, "_pt_time", start, end, [(f"_pt_k{i}", ik) for i, (ik, _) in enumerate(keys)], width_seconds, how="right"
+    )
+    passthrough = [c for c in intervals.columns if c not in key]
+    return joined.groupBy(*key).agg(
+        *[F.first(c).alias(c) for c in passthrough],
+        *[F.avg(f"_pt_{c}").alias(c) for c in cols],
+    ).select(*intervals.columns, *cols)

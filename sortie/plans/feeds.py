@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortie.functions.timefn import day_start, floor_time, micros, timestamp_from_seconds
-from sortie.functions.values import mask_spikes, nan_to_null
+from sortie.functions.values import apply_bias, mask_spikes, nan_to_null
 from sortie.operators.intervals import range_join
 from sortie.operators.joins import bounded_broadcast
 from sortie.operators.revisions import latest_revision
@@ -205,7 +205,7 @@ def fgga_rows(fgga_current: DataFrame) -> DataFrame:
     """Distinct current FGGA rows with NaN as null and bias-corrected mole fractions."""
     clean = {c: nan_to_null(c) for c in FGGA_COLUMNS}
     rows = fgga_current.withColumns(clean)
-    rows = rows.withColumns({f"{g}_drymole": F.col(f"{g}_drymole") - F.col(f"{g}_bias") for g in FGGA_GASES})
+    rows = rows.withColumns({f"{g}_drymole": apply_bias(f"{g}_drymole", f"{g}_bias") for g in FGGA_GASES})
     return rows.withColumn(BUCKET, floor_time("date", 10)).repartition("flightNumber", BUCKET).dropDuplicates(
         ["flightNumber", BUCKET, "date"]
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sortie.functions.timefn import micros, seconds_between
 from sortie.functions.values import (
     altitude_band,
+    describe_sample,
     floor_to,
     is_stratospheric,
     label_values,
@@ -22,8 +23,17 @@ from sortie.functions.values import (
     log10_positive,
     pseudo_log,
     round_to,
+    sum_species,
 )
 from sortie.operators.quantiles import exact_quantiles
+from sortie.operators.reshape import (
+    bin_domain,
+    index_within,
+    keep_groups_with_data,
+    split_measures,
+    spread_measures,
+    to_long,
+)
 from sortie.operators.spatial import tag_regions, track_path
 from sortie.operators.timeseries import elapsed_seconds, flag_level_flight, flight_window, label_islands, label_runs
 from sortie.sources.tables import VOC_SPECIES
@@ -32,18 +42,13 @@ NOX_SPECS = ("no", "no2")
 
 
 def split_species(df: DataFrame, keep: list[str], specs=NOX_SPECS, stats=("mr", "u", "lod")) -> DataFrame:
-    """Wide ``<spec>_<stat>`` columns to one row per species with a column per statistic (no shuffle)."""
-    entries = F.array(
-        *[F.struct(F.lit(s).alias("spec"), *[F.col(f"{s}_{t}").alias(t) for t in stats]) for s in specs]
-    )
-    return df.select(*keep, F.inline(entries))
+    """NO and NO2 ``<spec>_<stat>`` columns to one row per species (no shuffle)."""
+    return split_measures(df, keep, specs, stats)
 
 
 def spread_species(df: DataFrame, keys: list[str], specs=NOX_SPECS, stats=("mr", "u", "lod")) -> DataFrame:
     """Inverse of :func:`split_species`: a column ``<spec>_<stat>`` per species and statistic."""
-    return df.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("spec") == s, F.col(t))).alias(f"{s}_{t}") for s in specs for t in stats]
-    )
+    return spread_measures(df, keys, specs, stats)
 
 
 # ------------------------------------------------------------------ regions
@@ -201,11 +206,7 @@ def altitude_tracks(merged_science: DataFrame, width: float = 200.0) -> DataFram
 
 def altitude_bin_domain(tracks: DataFrame, width: float = 200.0) -> DataFrame:
     """Every band from 0 up to the highest band flown, numbered from 1."""
-    top = tracks.agg(F.max("alt_bin").alias("m"))
-    bands = F.when(F.col("m") >= 0, F.sequence(F.lit(0), F.floor(F.col("m") / width).cast("long")))
-    return top.select(F.posexplode(bands).alias("_i", "_k")).select(
-        (F.col("_k") * width).cast("double").alias("alt_bin"), (F.col("_i") + 1).cast("long").alias("ordinal")
-    )
+    return bin_domain(tracks, "alt_bin", width, out="alt_bin", ordinal="ordinal")
 
 
 def level_legs(merged_science: DataFrame, tolerance: float = 20.0) -> DataFrame:
@@ -313,12 +314,6 @@ SP2_LABELS = {
 }
 
 
-def to_long(df: DataFrame, ids: list[str], values: list[str], name: str = "name", value: str = "value") -> DataFrame:
-    """Wide to long, one row per id and value column, nulls kept (``unpivot``, no shuffle)."""
-    cast = df.select(*ids, *[F.col(v).cast("double").alias(v) for v in values])
-    return cast.unpivot(ids, values, name, value)
-
-
 def labelled_series(merged: DataFrame, labels: dict[str, str]) -> DataFrame:
     """Long chart table: elapsed seconds since each flight's first row, name, label, value."""
     rows = elapsed_seconds(merged, ["flightNumber"], "date", out="elapsed")
@@ -327,10 +322,8 @@ def labelled_series(merged: DataFrame, labels: dict[str, str]) -> DataFrame:
 
 
 def keep_flights_with_data(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Only flights with at least one non-null value among ``cols`` (a semi join to those flights)."""
-    has = F.greatest(*[F.col(c).isNotNull().cast("int") for c in cols]) == 1 if len(cols) > 1 else F.col(cols[0]).isNotNull()
-    flights = df.where(has).select("flightNumber").distinct()
-    return df.join(flights, "flightNumber", "left_semi")
+    """Only flights with at least one non-null value among ``cols``."""
+    return keep_groups_with_data(df, "flightNumber", cols)
 
 
 def overview_series(merged_science: DataFrame) -> DataFrame:
@@ -338,7 +331,7 @@ def overview_series(merged_science: DataFrame) -> DataFrame:
 
 
 def stratosphere_series(merged_science: DataFrame, min_alt: float = 6000.0) -> DataFrame:
-    rows = merged_science.where(F.col("ALT_GIN") > min_alt).withColumn("nox_mr", F.col("no_mr") + F.col("no2_mr"))
+    rows = merged_science.where(F.col("ALT_GIN") > min_alt).withColumn("nox_mr", sum_species("no_mr", "no2_mr"))
     return labelled_series(rows, STRATOSPHERE_LABELS)
 
 
@@ -362,10 +355,8 @@ def merged_long(merged: DataFrame) -> DataFrame:
 def bottle_regions(bottle_merged: DataFrame, polygons: DataFrame, default: str = "other") -> DataFrame:
     """Each bottle's region from its mean position ('other' when none), numbered within flight and region."""
     tagged = tag_regions(bottle_merged, polygons).withColumn("region", F.coalesce("region", F.lit(default)))
-    w = Window.partitionBy("flightNumber", "region").orderBy(
-        "start_sample_date_time", "swas_case", "swas_bottle", "gc_date_time"
-    )
-    return tagged.withColumn("bottle_index", F.row_number().over(w).cast("long"))
+    order = ["start_sample_date_time", "swas_case", "swas_bottle", "gc_date_time"]
+    return index_within(tagged, ["flightNumber", "region"], order, out="bottle_index")
 
 
 def bottle_composition(bottles_by_region: DataFrame, species=VOC_SPECIES) -> DataFrame:
@@ -411,16 +402,7 @@ def bottle_composition(bottles_by_region: DataFrame, species=VOC_SPECIES) -> Dat
 
 def bottle_locations(bottles_by_region: DataFrame) -> DataFrame:
     """Where each bottle was filled, with the hover text linking index, case and bottle."""
-    text = F.concat(
-        F.lit("Region: "),
-        F.col("region"),
-        F.lit("<br>Bottle Index: "),
-        F.col("bottle_index").cast("string"),
-        F.lit("<br>SWAS Case: "),
-        F.col("swas_case"),
-        F.lit("<br>SWAS Bottle: "),
-        F.col("swas_bottle"),
-    )
+    text = describe_sample("region", "bottle_index", "swas_case", "swas_bottle")
     return bottles_by_region.select(
         "flightNumber",
         "swas_case",

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sortie.functions.names import base_name, claimed_flight, particle_file_type
+from sortie.functions.names import base_name, claimed_flight, parse_file_name, particle_file_type
 from sortie.operators.joins import bounded_broadcast
 
 AMS_SPECIES = ("chl", "nh4", "no3", "org", "so4")
@@ -33,12 +33,10 @@ def file_inventory(text: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(F.col("line") == "", True)).alias("n_blank"),
     )
-    name = base_name(F.col("path"))
+    parts = parse_file_name(F.col("path"))
     return files.select(
         "path",
-        name.alias("fileName"),
-        particle_file_type(name).alias("type"),
-        claimed_flight(name).alias("claimedFlight"),
+        *[c.alias(n) for n, c in parts.items()],
         "header",
         "n_lines",
         "n_blank",
