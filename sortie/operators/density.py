@@ -60,11 +60,8 @@ def group_statistics(values: DataFrame, by: Sequence[str], x: str = "x", exact:
     """
     by = list(by)
     if exact:
-        moments = values.groupBy(*by).agg(
-            F.count(F.lit(1)).alias("n"), F.stddev_samp(x).alias("sd"), F.min(x).alias("xmin")
-        ).where(F.col("n") >= 2)
-        quartiles = exact_quantiles(values, by, x, [0.25, 0.75], out="_q").drop("n")
-        stats = moments.join(quartiles, by)
+        extra = [F.stddev_samp(x).alias("sd"), F.min(x).alias("xmin")]
+        stats = exact_quantiles(values, by, x, [0.25, 0.75], out="_q", extra=extra).where(F.col("n") >= 2)
         q25, q75 = F.col("_q")[0], F.col("_q")[1]
     else:
         counts = values.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)

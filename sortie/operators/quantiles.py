@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sortie.operators.joins import bounded_broadcast, materialize
@@ -106,31 +106,35 @@ def exact_quantiles(
     x: str,
     probs: Sequence[float],
     out: str = "q",
+    extra: Sequence[Column] = (),
+    carry: Sequence[str] = (),
     max_group_rows: int = EXACT_GROUP_MAX_ROWS,
     bins: int = NARROWING_BINS,
     gather_rows: int = GATHER_MAX_ROWS,
 ) -> DataFrame:
-    """Exact quantiles of ``x`` per group: ``by`` columns, ``n`` and an array ``out`` in ``probs`` order.
+    """Exact quantiles of ``x`` per group: ``by`` columns, ``n``, an array ``out`` in ``probs`` order.
 
-    Groups whose values are all null get no row.
+    ``extra`` are further aggregates of each group over its rows whose ``x`` is not
+    null, computed in the same pass from the columns named in ``carry`` (and
+    ``x``); they come after ``out``.  Groups
+    whose values of ``x`` are all null get no row.
     """
     by = list(by)
-    vals = values.select(*by, F.col(x).cast("double").alias("_x")).where(F.col("_x").isNotNull())
+    carried = [c for c in carry if c not in by and c != x]
+    vals = values.select(*by, *carried, F.col(x).cast("double").alias("_x"), F.col(x)).where(F.col("_x").isNotNull())
+    extra = list(extra)
     counts = bounded_broadcast(
         vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.min("_x").alias("_min"), F.max("_x").alias("_max"))
     )
-    small_groups = counts.where(F.col("_n") <= max_group_rows).select(*by)
-    small = (
-        _join(vals, small_groups, by, "left_semi")
-        .groupBy(*by)
-        .agg(F.count(F.lit(1)).alias("n"), F.percentile("_x", [float(p) for p in probs]).alias(out))
-    )
     large_counts = counts.where(F.col("_n") > max_group_rows)
+    pct = F.percentile("_x", [float(p) for p in probs]).alias(out)
     if large_counts.isEmpty():
-        return small
+        return vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), pct, *extra)
+    small_groups = counts.where(F.col("_n") <= max_group_rows).select(*by)
+    small = _join(vals, small_groups, by, "left_semi").groupBy(*by).agg(F.count(F.lit(1)).alias("n"), pct, *extra)
     large_vals = materialize(_join(vals, large_counts.select(*by), by, "left_semi"))
     targets = bounded_broadcast(_targets(large_counts, by, probs))
-    resolved = bounded_broadcast(_narrow(large_vals, by, targets, bins, gather_rows))
+    resolved = bounded_broadcast(_narrow(large_vals.select(*by, "_x"), by, targets, bins, gather_rows))
     lo = resolved.select(*by, F.col("_r").alias("_k"), F.col("_v").alias("_vk"))
     hi = resolved.select(*by, (F.col("_r") - 1).alias("_k"), F.col("_v").alias("_vk1"))
     per_prob = targets.select(*by, "_p", "_k", "_wlo", "_whi").distinct()
@@ -140,8 +144,9 @@ def exact_quantiles(
         "_q", F.when(F.col("_whi") == 0, F.col("_vk")).otherwise(between)
     )
     qs = per_prob.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("_p", "_q"))).alias("_qs"))
-    large = (
-        _join(qs, large_counts.select(*by, F.col("_n").alias("n")), by)
-        .select(*by, "n", F.transform("_qs", lambda s: s["_q"]).alias(out))
+    large = _join(qs, large_counts.select(*by, F.col("_n").alias("n")), by).select(
+        *by, "n", F.transform("_qs", lambda s: s["_q"]).alias(out)
     )
+    if extra:
+        large = _join(large, large_vals.groupBy(*by).agg(*extra), by)
     return small.unionByName(large)

@@ -101,16 +101,21 @@ def nox_by_region_altitude(regional: DataFrame) -> DataFrame:
     rows is resolved by distributed passes rather than inside one task.
     """
     keys = ["spec", "region", "alt1000"]
-    rows = with_alt1000(regional)
-    stats = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.countDistinct("flightNumber").alias("n_flights"),
-        F.avg("mr").alias("mean_mr"),
-        F.min("mr").alias("min_mr"),
-        F.max("mr").alias("max_mr"),
+    stats = exact_quantiles(
+        with_alt1000(regional),
+        keys,
+        "mr",
+        [0.5],
+        out="_q",
+        carry=["flightNumber"],
+        extra=[
+            F.countDistinct("flightNumber").alias("n_flights"),
+            F.avg("mr").alias("mean_mr"),
+            F.min("mr").alias("min_mr"),
+            F.max("mr").alias("max_mr"),
+        ],
     )
-    median = exact_quantiles(rows, keys, "mr", [0.5], out="_q").select(*keys, F.col("_q")[0].alias("median_mr"))
-    return stats.join(median, keys, "left")
+    return stats.select(*keys, "n", "n_flights", "mean_mr", "min_mr", "max_mr", F.col("_q")[0].alias("median_mr"))
 
 
 def approx_nox_quantiles(regional: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -34,6 +34,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sortie.functions.timefn import micros
 from sortie.operators import sizedist
+from sortie.operators.joins import released_dimensions
 from sortie.operators.revisions import latest_revision
 from sortie.plans import feeds
 from sortie.functions.names import base_name, claimed_flight, particle_file_type
@@ -128,6 +129,16 @@ class FlightTable:
         return data.join(F.broadcast(live), "flightNumber", "left_semi").select(*[f.name for f in schema.fields])
 
 
+def _each_batch(sink):
+    """The sink run on one micro-batch, releasing the dimension tables it measured."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with released_dimensions():
+            sink(batch, batch_id)
+
+    return run
+
+
 def _run(query_builder, checkpoint: str, available_now: bool = True):
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -176,7 +187,7 @@ def stream_nitrates_10s(
     pin_utc(spark)
     sink = NitrateStream(spark, state_dir, core)
     stream = read_stream(spark, nitrate_path, "nitrate_samples", files_per_trigger)
-    _run(stream.writeStream.foreachBatch(sink), f"{state_dir}/checkpoint")
+    _run(stream.writeStream.foreachBatch(_each_batch(sink)), f"{state_dir}/checkpoint")
     return sink.result()
 
 
@@ -214,7 +225,7 @@ def stream_core_10s(spark: SparkSession, core_path: str, state_dir: str, files_p
     pin_utc(spark)
     sink = CoreStream(spark, state_dir)
     stream = read_stream(spark, core_path, "core_samples", files_per_trigger)
-    _run(stream.writeStream.foreachBatch(sink), f"{state_dir}/checkpoint")
+    _run(stream.writeStream.foreachBatch(_each_batch(sink)), f"{state_dir}/checkpoint")
     return sink.result()
 
 
@@ -293,7 +304,7 @@ def stream_flight_windows(spark: SparkSession, core_path: str, state_dir: str, f
         _update_window, WINDOW_OUTPUT, WINDOW_STATE, "update", GroupStateTimeout.NoTimeout
     )
     sink = WindowSink(spark, f"{state_dir}/windows")
-    _run(updates.writeStream.outputMode("update").foreachBatch(sink), f"{state_dir}/checkpoint")
+    _run(updates.writeStream.outputMode("update").foreachBatch(_each_batch(sink)), f"{state_dir}/checkpoint")
     return sink.result()
 
 
@@ -393,7 +404,7 @@ def stream_merged_series(
     for s in streams[1:]:
         unioned = unioned.unionByName(s, allowMissingColumns=True)
     sink = MergedStream(spark, state_dir, flight_list)
-    _run(unioned.writeStream.foreachBatch(sink), f"{state_dir}/checkpoint")
+    _run(unioned.writeStream.foreachBatch(_each_batch(sink)), f"{state_dir}/checkpoint")
     return sink.result()
 
 
@@ -453,7 +464,7 @@ def stream_size_distributions(spark: SparkSession, text_path: str, state_dir: st
     pin_utc(spark)
     sink = SizeStream(spark, state_dir)
     stream = read_stream(spark, text_path, "instrument_text", files_per_trigger)
-    _run(stream.writeStream.foreachBatch(sink), f"{state_dir}/checkpoint")
+    _run(stream.writeStream.foreachBatch(_each_batch(sink)), f"{state_dir}/checkpoint")
     return sink.result()
 
 

@@ -7,6 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from sortie.operators.quantiles import exact_quantiles
 
 PROBS = [0.0, 0.05, 0.25, 0.5, 0.75, 0.95, 1.0]
@@ -68,3 +70,17 @@ def test_output_shape(spark, probs):
     out = exact_quantiles(df, ["g"], "x", probs, out="qs", max_group_rows=0, bins=4, gather_rows=2)
     assert out.columns == ["g", "n", "qs"]
     assert len(out.first()["qs"]) == len(probs)
+
+
+def test_extra_aggregates_agree_on_both_paths(spark):
+    rows = [("a" if i % 3 else "b", i % 7, float((i * 37) % 101)) for i in range(300)] + [("a", 9, None)]
+    df = spark.createDataFrame(rows, "g string, f long, x double")
+    extra = [F.countDistinct("f").alias("n_f"), F.avg("x").alias("mean_x")]
+
+    def run(**kw):
+        out = exact_quantiles(df, ["g"], "x", [0.5], carry=["f"], extra=extra, **kw)
+        return sorted((r["g"], r["n"], r["q"][0], r["n_f"], r["mean_x"]) for r in out.collect())
+
+    forced = run(max_group_rows=0, bins=4, gather_rows=8)
+    assert forced == run()
+    assert [r[3] for r in forced] == [7, 7]
