@@ -87,6 +87,25 @@ def lab_results_long(results: DataFrame, species=VOC_SPECIES) -> DataFrame:
     )
 
 
+# Laboratory quality flags: 0 good, 1 below detection, 2 interference, 3 bad.
+FLAG_COUNTS = (("n_good", 0), ("n_below_lod", 1), ("n_interference", 2), ("n_bad", 3))
+
+
+def bottle_lod_summary(long_results: DataFrame) -> DataFrame:
+    """Per flight and VOC, how many bottle analyses carry each quality flag.
+
+    Shows which species the good-flag filter of the bottle merge removes, and why:
+    below detection, interference or bad.  One partial aggregate on the long results.
+    """
+    flag = F.col("flag")
+    return long_results.groupBy("flightNumber", "species").agg(
+        F.count(F.lit(1)).alias("n_analyses"),
+        *[F.count(F.when(flag == code, True)).alias(name) for name, code in FLAG_COUNTS],
+        F.count(F.when(flag.isNull(), True)).alias("n_unflagged"),
+        (F.count(F.when(flag == 0, True)) / F.count(F.lit(1))).alias("good_fraction"),
+    )
+
+
 def bottle_merge(bottles: DataFrame, merged: DataFrame, flights_b: DataFrame, cols=BOTTLE_MERGED_AVERAGES) -> DataFrame:
     """Mean of each merged column over the closed fill interval of every bottle.
 

@@ -128,6 +128,11 @@ def lab_results_long(spark: SparkSession, root: str) -> DataFrame:
     return bottle_plans.lab_results_long(campaign(spark, root).tables.bottle_results)
 
 
+def bottle_lod_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of each laboratory quality flag per flight and VOC species."""
+    return bottle_plans.bottle_lod_summary(lab_results_long(spark, root))
+
+
 def bottle_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merged 10 s means over each bottle's fill interval beside its good VOC results."""
     c = campaign(spark, root)
@@ -169,6 +174,11 @@ def nox_by_region_altitude(spark: SparkSession, root: str) -> DataFrame:
     return reports.nox_by_region_altitude(materialize(regional_nox(spark, root)))
 
 
+def nox_flight_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact percentiles of detected regional NO and NO2 per flight, species and region."""
+    return reports.nox_flight_quantiles(materialize(regional_nox(spark, root)))
+
+
 def approx_nox_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles of detected regional NO and NO2."""
     return reports.approx_nox_quantiles(regional_nox(spark, root))

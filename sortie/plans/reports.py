@@ -118,6 +118,18 @@ def nox_by_region_altitude(regional: DataFrame) -> DataFrame:
     return stats.select(*keys, "n", "n_flights", "mean_mr", "min_mr", "max_mr", F.col("_q")[0].alias("median_mr"))
 
 
+def nox_flight_quantiles(regional: DataFrame, probs=(0.05, 0.5, 0.95)) -> DataFrame:
+    """Exact 5th, 50th and 95th percentiles of detected NO and NO2 per flight, species and region.
+
+    Comparing the regional levels flight by flight needs exact order statistics;
+    :func:`exact_quantiles` keeps even a flight and region holding most of the rows
+    out of a single task.
+    """
+    keys = ["flightNumber", "spec", "region"]
+    q = exact_quantiles(regional, keys, "mr", list(probs), out="_q")
+    return q.select(*keys, "n", *[F.col("_q")[i].alias(f"q{round(p * 100):02d}") for i, p in enumerate(probs)])
+
+
 def approx_nox_quantiles(regional: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles per group from mergeable sketches.
 

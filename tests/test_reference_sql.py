@@ -25,12 +25,14 @@ WITH_REFERENCE = [
     "merged_series",
     "tidy_lab_results",
     "lab_results_long",
+    "bottle_lod_summary",
     "bottle_merge",
     "region_polygons",
     "merged_regions",
     "regional_nox",
     "nox_altitude_profile",
     "nox_by_region_altitude",
+    "nox_flight_quantiles",
     "lod_exceedance_by_region",
     "time_in_region",
     "region_visits",
@@ -78,6 +80,7 @@ ON_ODD_ROWS = [
     "tidy_sp2",
     "merged_series",
     "tidy_lab_results",
+    "bottle_lod_summary",
     "bottle_merge",
     "parse_size_scans",
     "size_distributions",
