@@ -40,19 +40,29 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _publish(spark: SparkSession, staging: str, path: str) -> None:
+    src, fs = _fs(spark, staging)
+    dst, _ = _fs(spark, path)
+    if not fs.rename(src, dst):
+        raise OSError(f"could not move {staging} to {path}")
+
+
+def _staging_path(path: str) -> str:
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    return f"{parent}/_staging/{name}-{uuid.uuid4().hex[:8]}"
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Write a table atomically: into a staging folder, then renamed into place."""
-    spark = df.sparkSession
-    parent = path.rstrip("/").rsplit("/", 1)[0]
-    staging = f"{parent}/_staging/{path.rstrip('/').rsplit('/', 1)[1]}-{uuid.uuid4().hex[:8]}"
+    """Write a table atomically: into a new staging folder, then renamed into place.
+
+    Nothing is overwritten: an existing table at ``path`` makes the rename fail.
+    """
+    staging = _staging_path(path)
     writer = df.write.mode("error")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
-    src, fs = _fs(spark, staging)
-    dst, _ = _fs(spark, path)
-    if not fs.rename(src, dst):
-        raise OSError(f"could not move {staging} to {path}")
+    _publish(df.sparkSession, staging, path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -60,10 +70,12 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header line, nulls written as NA and no row-name column."""
-    df.write.mode("overwrite").option("header", True).option("nullValue", "NA").option(
+    """CSV with a header line, nulls written as NA and no row-name column, published atomically."""
+    staging = _staging_path(path)
+    df.write.mode("error").option("header", True).option("nullValue", "NA").option(
         "timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-    ).csv(path)
+    ).csv(staging)
+    _publish(df.sparkSession, staging, path)
 
 
 BUILD_ORDER = (
@@ -133,7 +145,7 @@ def build_campaign(spark: SparkSession, root: str, out: str, export: bool = True
     if export:
         for name in ("merged_series", "bottle_merge"):
             csv_path = f"{out}/csv/{name}"
-            if not path_exists(spark, f"{csv_path}/_SUCCESS"):
+            if not path_exists(spark, csv_path):
                 export_csv(table(name), csv_path)
     return spark.createDataFrame(counts, "table string, n_rows long")
 
