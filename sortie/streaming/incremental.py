@@ -15,7 +15,9 @@ Feeds land as files; each stream reads them with the declared schema and a
 
 Progress lives in the streaming checkpoint, so a restarted query resumes at the
 first unfinished batch.  Work per batch is proportional to the flights it touches,
-not to the whole table.  Airborne windows alone are maintained with true per-flight
+not to the whole table; the nitrate stream, the largest feed, goes further and
+recomputes only the 10 s buckets a batch touched unless the batch brings a newer
+revision.  Airborne windows alone are maintained with true per-flight
 state (``applyInPandasWithState``).
 """
 
@@ -27,14 +29,14 @@ from collections.abc import Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sortie.functions.timefn import micros
 from sortie.operators import sizedist
-from sortie.operators.joins import released_dimensions
+from sortie.operators.joins import bounded_broadcast, materialize, released_dimensions
 from sortie.operators.revisions import latest_revision
 from sortie.plans import feeds
 from sortie.functions.names import base_name, claimed_flight, particle_file_type
@@ -151,26 +153,113 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
 # ----------------------------------------------------------------------------- nitrates
 
 
+def _hour(col) -> Column:
+    """Hours since the epoch of a timestamp: the landing partition that holds its buckets."""
+    return F.floor(micros(col) / F.lit(3_600_000_000)).cast("long")
+
+
+class HourLanding(Landing):
+    """Landing partitioned by flight and hour, so the rows of a few buckets are read by pruning."""
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("hour", _hour(F.col("date"))).write.mode("overwrite").partitionBy("flightNumber", "hour").parquet(
+            f"{self.path}/batch={batch_id}"
+        )
+
+    def read_with_batch(self, flights: Sequence, hours: Sequence | None = None) -> DataFrame:
+        """Landed rows of ``flights`` (and ``hours``) with their ``batch`` and ``hour`` partition values."""
+        extra = [T.StructField("batch", T.LongType()), T.StructField("hour", T.LongType())]
+        schema = T.StructType(SCHEMAS[self.name].fields + extra)
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(schema).option("basePath", self.path).parquet(self.path)
+        df = df.where(F.col("flightNumber").isin(list(flights)))
+        if hours is not None:
+            df = df.where(F.col("hour").isin(list(hours)))
+        return df
+
+    def read(self, keys: Sequence | None = None) -> DataFrame:
+        if keys is None:
+            raise ValueError("read the landing per flight")
+        return self.read_with_batch(keys).drop("batch", "hour")
+
+
 class NitrateStream:
-    """10 s NO and NO2 kept current while nitrate samples stream in."""
+    """10 s NO and NO2 kept current while nitrate samples stream in.
+
+    A batch that brings a flight's highest revision so far rebuilds that flight
+    from all of its landed rows (older-revision buckets must go).  Any other batch
+    only recomputes the 10 s buckets it touched at the flight's current revision:
+    their rows are read from the hour partitions of the landing, aggregated, and
+    swapped into the flight's rows of the output table.  Rows of an older revision
+    touch nothing.  Work per batch thus follows the batch, not the flight's length.
+    """
 
     COLUMNS = ["flightNumber", "date", "no_mr", "no_u", "no_lod", "no2_mr", "no2_u", "no2_lod"]
 
     def __init__(self, spark: SparkSession, state_dir: str, core: DataFrame):
         self.spark = spark
-        self.landing = Landing(spark, f"{state_dir}/landing/nitrate_samples", "nitrate_samples")
+        self.landing = HourLanding(spark, f"{state_dir}/landing/nitrate_samples", "nitrate_samples")
         self.table = FlightTable(spark, f"{state_dir}/tidy_nitrates", self.COLUMNS)
+        self.revisions = f"{state_dir}/revisions"
         self.core = core
 
+    def _revisions(self, batch: DataFrame, batch_id: int, flights: list) -> DataFrame:
+        """Per touched flight: the highest revision landed so far, and before this batch.
+
+        Each batch records its own highest revision per flight in a small table,
+        so the comparison never scans the landed rows.
+        """
+        mine = batch.groupBy("flightNumber").agg(F.max("revision").alias("revision"))
+        mine.write.mode("overwrite").parquet(f"{self.revisions}/batch={batch_id}")
+        seen = self.spark.read.schema("flightNumber string, revision long, batch long").parquet(self.revisions)
+        return bounded_broadcast(
+            seen.where(F.col("flightNumber").isin(flights))
+            .groupBy("flightNumber")
+            .agg(
+                F.max("revision").alias("_new"),
+                F.max(F.when(F.col("batch") != batch_id, F.col("revision"))).alias("_old"),
+            )
+        )
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         flights = _keys(batch, "flightNumber")
         if not flights:
             return
         self.landing.write(batch, batch_id)
-        landed = self.landing.read(flights)
-        windows = feeds.flight_windows(self.core.where(F.col("flightNumber").isin(flights)))
-        out = feeds.tidy_nitrates(latest_revision(landed), F.broadcast(windows))
-        self.table.replace(out, flights, batch_id)
+        revs = self._revisions(batch, batch_id, flights)
+        newer = F.col("_old").isNull() | (F.col("_new") > F.col("_old"))
+        full = _keys(revs.where(newer), "flightNumber")
+        current = revs.where(~newer).select("flightNumber", F.col("_new").alias("revision"))
+        touched = bounded_broadcast(
+            batch.join(current, ["flightNumber", "revision"], "left_semi")
+            .select("flightNumber", feeds.floor_time("date", 10).alias("date"))
+            .distinct()
+        )
+        partial = _keys(touched, "flightNumber")
+        windows = F.broadcast(feeds.flight_windows(self.core.where(F.col("flightNumber").isin(full + partial))))
+        parts = []
+        if full:
+            landed = self.landing.read(full)
+            parts.append(feeds.tidy_nitrates(latest_revision(landed), windows))
+        if partial:
+            hours = _keys(touched.select(_hour(F.col("date")).alias("h")), "h")
+            rows = (
+                self.landing.read_with_batch(partial, hours)
+                .drop("batch", "hour")
+                .withColumn("_b", feeds.floor_time("date", 10))
+                .join(touched.withColumnRenamed("date", "_b"), ["flightNumber", "_b"], "left_semi")
+                .drop("_b")
+            )
+            recomputed = feeds.tidy_nitrates(latest_revision(rows), windows).select(*self.COLUMNS)
+            kept = self.result().where(F.col("flightNumber").isin(partial)).join(touched, ["flightNumber", "date"], "left_anti")
+            parts.append(kept.unionByName(recomputed))
+        if not parts:
+            return
+        out = parts[0].select(*self.COLUMNS)
+        for part in parts[1:]:
+            out = out.unionByName(part.select(*self.COLUMNS))
+        self.table.replace(materialize(out), full + partial, batch_id)
 
     def result(self) -> DataFrame:
         schema = T.StructType(

@@ -105,3 +105,16 @@ def test_size_stream_regrids_each_whole_file_once(spark, sf001, scratch):
     out = incremental.stream_size_distributions(spark, src, state, files_per_trigger=1)
     expected = products.size_distributions(spark, sf001).select(*out.columns)
     assert_same_rows(rows_of_spark(out), rows_of_spark(expected), out.columns)
+
+
+def test_nitrate_stream_rebuilds_a_flight_when_a_newer_revision_arrives_late(spark, sf001, scratch):
+    top = spark.read.parquet(f"{sf001}/nitrate_samples.parquet")
+    # Made up for the test: an older revision of every flight, with shifted values.
+    older = top.withColumn("revision", F.col("revision") - 1).withColumn("value", F.col("value") * 1.1 + 1.0)
+    halves = [top.where(F.pmod(F.xxhash64("date", "name"), F.lit(2)) == k) for k in range(2)]
+    core = spark.read.parquet(f"{sf001}/core_samples.parquet")
+    src, state = _feed_dir(scratch, "nitrate_samples"), tempfile.mkdtemp(prefix="state-", dir=scratch)
+    _land([older, halves[0], older.limit(500), halves[1]], src)
+    out = incremental.stream_nitrates_10s(spark, src, core, state, files_per_trigger=1)
+    expected = products.tidy_nitrates(spark, sf001)
+    assert_same_rows(rows_of_spark(out), rows_of_spark(expected.select(*out.columns)), out.columns)
