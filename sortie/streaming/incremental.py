@@ -91,6 +91,27 @@ class Landing:
         return df.drop("batch")
 
 
+class TextLanding(Landing):
+    """Particle-text lines partitioned by the claimed flight of their file, so a rebuild reads its files only."""
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        claimed = claimed_flight(base_name(F.col("path")))
+        batch.withColumn("claimed", claimed).write.mode("overwrite").partitionBy("claimed").parquet(
+            f"{self.path}/batch={batch_id}"
+        )
+
+    def read(self, keys: Sequence | None = None) -> DataFrame:
+        """Lines of files claimed by ``keys`` (and of files whose name claims no flight)."""
+        extra = [T.StructField("batch", T.LongType()), T.StructField("claimed", T.StringType())]
+        schema = T.StructType(SCHEMAS[self.name].fields + extra)
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], schema).drop("batch", "claimed")
+        df = self.spark.read.schema(schema).option("basePath", self.path).parquet(self.path)
+        if keys is not None:
+            df = df.where(F.col("claimed").isin(list(keys)) | F.col("claimed").isNull())
+        return df.drop("batch", "claimed")
+
+
 class FlightTable:
     """Output table rebuilt per flight, with a manifest of the last rebuild of each flight."""
 
@@ -416,7 +437,7 @@ class MergedStream:
         self.spark = spark
         self.flight_list = flight_list
         self.landings = {
-            name: Landing(spark, f"{state_dir}/landing/{name}", name, key=None if name == "instrument_text" else "flightNumber")
+            name: (TextLanding if name == "instrument_text" else Landing)(spark, f"{state_dir}/landing/{name}", name)
             for name in FEED_TABLES
         }
         self.table = FlightTable(spark, f"{state_dir}/merged", self.COLUMNS)
@@ -460,7 +481,7 @@ class MergedStream:
         dim = F.broadcast(feeds.flight_dimension(self.flight_list, windows))
         text = (
             self.landings["instrument_text"]
-            .read()
+            .read(flights)
             .where(claimed_flight(base_name(F.col("path"))).isin(flights))
             .dropDuplicates(["path", "line_no"])
         )
@@ -521,13 +542,15 @@ class SizeStream:
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
-        self.landing = Landing(spark, f"{state_dir}/landing/instrument_text", "instrument_text", key=None)
+        self.landing = TextLanding(spark, f"{state_dir}/landing/instrument_text", "instrument_text")
         self.out = f"{state_dir}/size_distributions"
+        self.finished = f"{state_dir}/finished_files"
 
     def _done(self) -> DataFrame:
-        if not path_exists(self.spark, self.out):
+        """Files already regridded: a small table written after each batch's results."""
+        if not path_exists(self.spark, self.finished):
             return self.spark.createDataFrame([], "path string")
-        return self.spark.read.parquet(self.out).select("path").distinct()
+        return self.spark.read.schema("path string").parquet(self.finished)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         smps = batch.where(particle_file_type(base_name(F.col("path"))) == "SMPS")
@@ -535,11 +558,13 @@ class SizeStream:
         if not paths:
             return
         self.landing.write(smps, batch_id)
-        lines = self.landing.read().where(F.col("path").isin(paths)).dropDuplicates(["path", "line_no"])
-        ready = complete_files(lines).join(self._done(), "path", "left_anti")
-        todo = lines.join(F.broadcast(ready), "path", "left_semi")
+        claims = _keys(smps.select(claimed_flight(base_name(F.col("path"))).alias("c")), "c")
+        lines = self.landing.read(claims).where(F.col("path").isin(paths)).dropDuplicates(["path", "line_no"])
+        ready = bounded_broadcast(complete_files(lines).join(self._done(), "path", "left_anti"))
+        todo = lines.join(ready, "path", "left_semi")
         result = sizedist.size_distributions(sizedist.parse_size_scans(todo)).select(*self.COLUMNS)
         result.write.mode("overwrite").parquet(f"{self.out}/batch={batch_id}")
+        ready.write.mode("overwrite").parquet(f"{self.finished}/batch={batch_id}")
 
     def result(self) -> DataFrame:
         if not path_exists(self.spark, self.out):
