@@ -91,7 +91,7 @@ def _narrow(vals: DataFrame, by: list[str], targets: DataFrame, bins: int, gathe
     single = done.where(F.col("_lo") == F.col("_hi")).select(*by, "_r", F.col("_lo").alias("_v"))
     few = done.where(F.col("_lo") != F.col("_hi")).select(*by, "_r", "_lo", "_hi", "_below")
     gathered = (
-        _join(vals, F.broadcast(few), by)
+        _join(vals, few, by)
         .where(F.col("_x").between(F.col("_lo"), F.col("_hi")))
         .groupBy(*by, "_r", "_below")
         .agg(F.sort_array(F.collect_list("_x")).alias("_xs"))

@@ -149,7 +149,7 @@ class FlightTable:
         if not path_exists(self.spark, data_path):
             return self.spark.createDataFrame([], schema)
         data = self.spark.read.schema(schema).parquet(data_path)
-        return data.join(F.broadcast(live), "flightNumber", "left_semi").select(*[f.name for f in schema.fields])
+        return data.join(bounded_broadcast(live), "flightNumber", "left_semi").select(*[f.name for f in schema.fields])
 
 
 def _each_batch(sink):
@@ -258,7 +258,7 @@ class NitrateStream:
             .distinct()
         )
         partial = _keys(touched, "flightNumber")
-        windows = F.broadcast(feeds.flight_windows(self.core.where(F.col("flightNumber").isin(full + partial))))
+        windows = bounded_broadcast(feeds.flight_windows(self.core.where(F.col("flightNumber").isin(full + partial))))
         parts = []
         if full:
             landed = self.landing.read(full)
@@ -320,7 +320,7 @@ class CoreStream:
             return
         self.landing.write(batch, batch_id)
         landed = self.landing.read(flights)
-        windows = F.broadcast(feeds.flight_windows(landed))
+        windows = bounded_broadcast(feeds.flight_windows(landed))
         self.table.replace(feeds.core_10s(latest_revision(landed), windows), flights, batch_id)
 
     def result(self) -> DataFrame:
@@ -477,8 +477,8 @@ class MergedStream:
 
     def _rebuild(self, flights: list[str]) -> DataFrame:
         core = self.landings["core_samples"].read(flights)
-        windows = feeds.flight_windows(core)
-        dim = F.broadcast(feeds.flight_dimension(self.flight_list, windows))
+        windows = bounded_broadcast(feeds.flight_windows(core))
+        dim = bounded_broadcast(feeds.flight_dimension(self.flight_list, windows))
         text = (
             self.landings["instrument_text"]
             .read(flights)
@@ -486,9 +486,9 @@ class MergedStream:
             .dropDuplicates(["path", "line_no"])
         )
         merged = feeds.merge_feeds(
-            feeds.core_10s(latest_revision(core), F.broadcast(windows)),
+            feeds.core_10s(latest_revision(core), windows),
             [
-                feeds.tidy_nitrates(latest_revision(self.landings["nitrate_samples"].read(flights)), F.broadcast(windows)),
+                feeds.tidy_nitrates(latest_revision(self.landings["nitrate_samples"].read(flights)), windows),
                 feeds.fgga_10s(latest_revision(self.landings["fgga_samples"].read(flights))),
                 feeds.tidy_particles(text, dim, "AMS"),
                 feeds.tidy_particles(text, dim, "SP2"),
