@@ -15,9 +15,9 @@ Feeds land as files; each stream reads them with the declared schema and a
 
 Progress lives in the streaming checkpoint, so a restarted query resumes at the
 first unfinished batch.  Work per batch is proportional to the flights it touches,
-not to the whole table; the nitrate stream, the largest feed, goes further and
-recomputes only the 10 s buckets a batch touched unless the batch brings a newer
-revision.  Airborne windows alone are maintained with true per-flight
+not to the whole table; the nitrate and core streams go further and recompute
+only the 10 s buckets a batch touched, unless the batch brings a newer revision
+or moves the airborne window.  Airborne windows alone are maintained with true per-flight
 state (``applyInPandasWithState``).
 """
 
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from sortie.functions.timefn import micros
+from sortie.functions.timefn import add_seconds, day_start, floor_time, micros
 from sortie.operators import sizedist
 from sortie.operators.joins import bounded_broadcast, materialize, released_dimensions
 from sortie.operators.revisions import latest_revision
@@ -254,7 +254,7 @@ class NitrateStream:
         current = revs.where(~newer).select("flightNumber", F.col("_new").alias("revision"))
         touched = bounded_broadcast(
             batch.join(current, ["flightNumber", "revision"], "left_semi")
-            .select("flightNumber", feeds.floor_time("date", 10).alias("date"))
+            .select("flightNumber", floor_time("date", 10).alias("date"))
             .distinct()
         )
         partial = _keys(touched, "flightNumber")
@@ -268,7 +268,7 @@ class NitrateStream:
             rows = (
                 self.landing.read_with_batch(partial, hours)
                 .drop("batch", "hour")
-                .withColumn("_b", feeds.floor_time("date", 10))
+                .withColumn("_b", floor_time("date", 10))
                 .join(touched.withColumnRenamed("date", "_b"), ["flightNumber", "_b"], "left_semi")
                 .drop("_b")
             )
@@ -305,23 +305,102 @@ def stream_nitrates_10s(
 
 
 class CoreStream:
-    """10 s core table kept current while core samples stream in; windows follow all rows seen."""
+    """10 s core table kept current while core samples stream in; windows follow all rows seen.
+
+    Each batch records, per flight and revision, its first and last airborne time
+    in a small table, from which the airborne window before and after the batch
+    follows without reading landed rows.  A batch that brings a newer revision or
+    moves the window rebuilds the flight from all of its landed rows.  Any other
+    batch recomputes only the buckets its current-revision rows touch (a second's
+    32 samples may reach into the next bucket), from the hour partitions of the
+    landing, and swaps them into the flight's rows.
+    """
 
     COLUMNS = ["flightNumber", "date", *feeds.FAST_CORE_VARIABLES, "O3_TECO", "RH_LIQ"]
+    SPANS = "flightNumber string, revision long, first_airborne timestamp, last_airborne timestamp, batch long"
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
-        self.landing = Landing(spark, f"{state_dir}/landing/core_samples", "core_samples")
+        self.landing = HourLanding(spark, f"{state_dir}/landing/core_samples", "core_samples")
         self.table = FlightTable(spark, f"{state_dir}/core_10s", self.COLUMNS)
+        self.spans = f"{state_dir}/airborne_spans"
+
+    def _windows(self, batch: DataFrame, batch_id: int, flights: list) -> DataFrame:
+        """Per flight: newest revision and airborne window, before this batch and with it."""
+        airborne = F.when(F.col("airborne"), F.col("date"))
+        mine = batch.groupBy("flightNumber", "revision").agg(
+            F.min(airborne).alias("first_airborne"), F.max(airborne).alias("last_airborne")
+        )
+        mine.write.mode("overwrite").parquet(f"{self.spans}/batch={batch_id}")
+        seen = self.spark.read.schema(self.SPANS).parquet(self.spans).where(F.col("flightNumber").isin(flights))
+        earlier = F.col("batch") != batch_id
+        tops = seen.groupBy("flightNumber").agg(
+            F.max("revision").alias("_new"), F.max(F.when(earlier, F.col("revision"))).alias("_old")
+        )
+        at_new = F.col("revision") == F.col("_new")
+        at_old = earlier & (F.col("revision") == F.col("_old"))
+        return bounded_broadcast(
+            seen.join(tops, "flightNumber")
+            .groupBy("flightNumber", "_new", "_old")
+            .agg(
+                F.min(F.when(at_new, F.col("first_airborne"))).alias("startDate"),
+                F.max(F.when(at_new, F.col("last_airborne"))).alias("endDate"),
+                F.min(F.when(at_old, F.col("first_airborne"))).alias("_old_start"),
+                F.max(F.when(at_old, F.col("last_airborne"))).alias("_old_end"),
+            )
+        )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         flights = _keys(batch, "flightNumber")
         if not flights:
             return
         self.landing.write(batch, batch_id)
-        landed = self.landing.read(flights)
-        windows = bounded_broadcast(feeds.flight_windows(landed))
-        self.table.replace(feeds.core_10s(latest_revision(landed), windows), flights, batch_id)
+        spans = self._windows(batch, batch_id, flights)
+        windows = bounded_broadcast(
+            spans.where(F.col("startDate").isNotNull()).select(
+                "flightNumber", "startDate", "endDate", day_start("startDate").alias("dateOfFlight")
+            )
+        )
+        changed = (
+            F.col("_old").isNull()
+            | (F.col("_new") > F.col("_old"))
+            | ~F.col("startDate").eqNullSafe(F.col("_old_start"))
+            | ~F.col("endDate").eqNullSafe(F.col("_old_end"))
+        )
+        full = _keys(spans.where(changed), "flightNumber")
+        current = spans.where(~changed).select("flightNumber", F.col("_new").alias("revision"))
+        rows_now = batch.join(current, ["flightNumber", "revision"], "left_semi")
+        last_sample = add_seconds(F.col("date"), F.lit((feeds.FAST_RATE_HZ - 1) / feeds.FAST_RATE_HZ))
+        touched = bounded_broadcast(
+            rows_now.select("flightNumber", F.explode(F.array(floor_time("date", 10), floor_time(last_sample, 10))).alias("date"))
+            .distinct()
+        )
+        partial = _keys(touched, "flightNumber")
+        parts = []
+        if full:
+            parts.append(feeds.core_10s(latest_revision(self.landing.read(full)), windows))
+        if partial:
+            # rows of a touched bucket, and of the bucket before it, whose samples may spill over
+            sources = touched.select(
+                "flightNumber", F.explode(F.array(F.col("date"), add_seconds(F.col("date"), F.lit(-10.0)))).alias("_rb")
+            ).distinct()
+            hours = _keys(sources.select(_hour(F.col("_rb")).alias("h")), "h")
+            rows = (
+                self.landing.read_with_batch(partial, hours)
+                .drop("batch", "hour")
+                .withColumn("_rb", floor_time("date", 10))
+                .join(F.broadcast(sources), ["flightNumber", "_rb"], "left_semi")
+                .drop("_rb")
+            )
+            recomputed = feeds.core_10s(latest_revision(rows), windows).join(touched, ["flightNumber", "date"], "left_semi")
+            kept = self.result().where(F.col("flightNumber").isin(partial)).join(touched, ["flightNumber", "date"], "left_anti")
+            parts.append(kept.unionByName(recomputed.select(*self.COLUMNS)))
+        if not parts:
+            return
+        out = parts[0].select(*self.COLUMNS)
+        for part in parts[1:]:
+            out = out.unionByName(part.select(*self.COLUMNS))
+        self.table.replace(materialize(out), full + partial, batch_id)
 
     def result(self) -> DataFrame:
         schema = T.StructType(
@@ -397,7 +476,7 @@ class WindowSink:
             "flightNumber",
             F.timestamp_micros("start_us").alias("startDate"),
             F.timestamp_micros("end_us").alias("endDate"),
-            feeds.day_start(F.timestamp_micros("start_us")).alias("dateOfFlight"),
+            day_start(F.timestamp_micros("start_us")).alias("dateOfFlight"),
         )
 
 

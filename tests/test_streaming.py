@@ -118,3 +118,17 @@ def test_nitrate_stream_rebuilds_a_flight_when_a_newer_revision_arrives_late(spa
     out = incremental.stream_nitrates_10s(spark, src, core, state, files_per_trigger=1)
     expected = products.tidy_nitrates(spark, sf001)
     assert_same_rows(rows_of_spark(out), rows_of_spark(expected.select(*out.columns)), out.columns)
+
+
+def test_core_stream_updates_buckets_in_the_middle_of_a_flight(spark, sf001, scratch):
+    core = spark.read.parquet(f"{sf001}/core_samples.parquet")
+    windows = products.flight_windows(spark, sf001).select("flightNumber", "startDate")
+    inner = (F.unix_seconds(F.col("date")) - F.unix_seconds(F.col("startDate"))).between(95, 125)
+    middle = core.join(F.broadcast(windows), "flightNumber").where(inner).drop("startDate")
+    rest = core.join(middle.select("flightNumber", "date", "revision").distinct(), ["flightNumber", "date", "revision"], "left_anti")
+    assert middle.count() > 0
+    src, state = _feed_dir(scratch, "core_samples"), tempfile.mkdtemp(prefix="core-", dir=scratch)
+    _land([rest, middle], src)
+    out = incremental.stream_core_10s(spark, src, state, files_per_trigger=1)
+    expected = products.core_10s(spark, sf001)
+    assert_same_rows(rows_of_spark(out), rows_of_spark(expected.select(*out.columns)), out.columns)
