@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import os
 import sys
+from functools import reduce
 from collections.abc import Sequence
 
 import pandas as pd
@@ -205,6 +206,20 @@ class HourLanding(Landing):
         return self.read_with_batch(keys).drop("batch", "hour")
 
 
+def _swap_buckets(current: DataFrame, flights: list, touched: DataFrame, recomputed: DataFrame, columns: list) -> DataFrame:
+    """Rows of ``flights`` with the ``touched`` (flight, date) buckets replaced by ``recomputed``."""
+    kept = current.where(F.col("flightNumber").isin(flights)).join(touched, ["flightNumber", "date"], "left_anti")
+    return kept.select(*columns).unionByName(recomputed.select(*columns))
+
+
+def _publish(table: FlightTable, parts: list, flights: list, batch_id: int, columns: list) -> None:
+    """Write the rebuilt rows of ``flights`` in one replace (materialized first, since they read the table)."""
+    if not parts:
+        return
+    out = reduce(lambda a, b: a.unionByName(b), [p.select(*columns) for p in parts])
+    table.replace(materialize(out), flights, batch_id)
+
+
 class NitrateStream:
     """10 s NO and NO2 kept current while nitrate samples stream in.
 
@@ -272,15 +287,9 @@ class NitrateStream:
                 .join(touched.withColumnRenamed("date", "_b"), ["flightNumber", "_b"], "left_semi")
                 .drop("_b")
             )
-            recomputed = feeds.tidy_nitrates(latest_revision(rows), windows).select(*self.COLUMNS)
-            kept = self.result().where(F.col("flightNumber").isin(partial)).join(touched, ["flightNumber", "date"], "left_anti")
-            parts.append(kept.unionByName(recomputed))
-        if not parts:
-            return
-        out = parts[0].select(*self.COLUMNS)
-        for part in parts[1:]:
-            out = out.unionByName(part.select(*self.COLUMNS))
-        self.table.replace(materialize(out), full + partial, batch_id)
+            recomputed = feeds.tidy_nitrates(latest_revision(rows), windows)
+            parts.append(_swap_buckets(self.result(), partial, touched, recomputed, self.COLUMNS))
+        _publish(self.table, parts, full + partial, batch_id, self.COLUMNS)
 
     def result(self) -> DataFrame:
         schema = T.StructType(
@@ -393,14 +402,8 @@ class CoreStream:
                 .drop("_rb")
             )
             recomputed = feeds.core_10s(latest_revision(rows), windows).join(touched, ["flightNumber", "date"], "left_semi")
-            kept = self.result().where(F.col("flightNumber").isin(partial)).join(touched, ["flightNumber", "date"], "left_anti")
-            parts.append(kept.unionByName(recomputed.select(*self.COLUMNS)))
-        if not parts:
-            return
-        out = parts[0].select(*self.COLUMNS)
-        for part in parts[1:]:
-            out = out.unionByName(part.select(*self.COLUMNS))
-        self.table.replace(materialize(out), full + partial, batch_id)
+            parts.append(_swap_buckets(self.result(), partial, touched, recomputed, self.COLUMNS))
+        _publish(self.table, parts, full + partial, batch_id, self.COLUMNS)
 
     def result(self) -> DataFrame:
         schema = T.StructType(
