@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sortie.operators.intervals import range_join
+from sortie.operators.sizedist import regrid
 from sortie.plans import products
 from support import assert_same_rows, rows_of_spark
 
@@ -50,3 +51,24 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, sf001):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     for name, (cols, rows) in results["3"].items():
         assert_same_rows(results["17"][name][1], rows, cols)
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    steps=st.lists(st.floats(1.0, 50.0), min_size=3, max_size=12),
+    counts=st.lists(st.floats(0.0, 1e4), min_size=12, max_size=12),
+    cuts=st.lists(st.floats(0.0, 4.0), min_size=3, max_size=3, unique=True),
+)
+def test_regridding_conserves_the_integral_over_adjacent_bins(spark, steps, counts, cuts):
+    diameters = []
+    d = 5.0
+    for s in steps:
+        d += s
+        diameters.append(d)
+    n = counts[: len(diameters)]
+    a, b, c = sorted(cuts)
+    rows = [(diameters, n, lo, hi) for lo, hi in ((a, b), (b, c), (a, c))]
+    df = spark.createDataFrame(rows, "diameters array<double>, counts array<double>, diameter_start double, diameter_end double")
+    out = {(r["diameter_start"], r["diameter_end"]): r["n_out"] * r["range"] for r in regrid(df).collect()}
+    whole = out[(a, c)]
+    assert abs(out[(a, b)] + out[(b, c)] - whole) <= 1e-9 * max(1.0, abs(whole))
