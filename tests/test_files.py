@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+from sortie.plans import products
+from sortie.plans.catalog import file_catalog
+from sortie.plans.feeds import Campaign
 from sortie.sources.files import list_files, read_text_lines
 from sortie.sources.particles import particle_wide
 from support import assert_same_rows, rows_of_spark
@@ -55,3 +58,18 @@ def test_file_listing_has_sizes_and_never_needs_contents(spark, scratch):
     assert [(r["path"], r["size_bytes"]) for r in listing.collect()] == [("q0001/core_20260406_r1_q0001.nc", 123)]
     plan = listing._jdf.queryExecution().executedPlan().toString()
     assert "content" not in plan.split("ReadSchema")[-1].split("]")[0]
+
+
+def test_catalog_from_listed_files_matches_the_catalog_from_the_listing_table(spark, sf001, scratch):
+    root = os.path.join(scratch, "landed_archive")
+    paths = [r["path"] for r in spark.read.parquet(f"{sf001}/file_listing.parquet").select("path").collect()]
+    for p in paths:
+        full = os.path.join(root, p)
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        with open(full, "wb") as f:
+            f.write(b"\0")
+    listed = list_files(spark, root, relative=True)
+    assert sorted(r["path"] for r in listed.collect()) == sorted(paths)
+    got = file_catalog(listed, Campaign(spark, sf001).windows())
+    expected = products.file_catalog(spark, sf001)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(expected.select(*got.columns)), got.columns)
