@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from sortie.llm.decontaminate import benchmark_hits
 from sortie.llm.language import identify_language, learn_dictionaries
 from sortie.llm.packing import pack_batches
+from sortie.llm.quality import fit_rules, score_quality
+from sortie.llm.samples import labelled_sample
+from sortie.llm.toxicity import fit_toxicity, score_toxicity
 from sortie.llm.warc import read_archives, write_archives
-from sortie.session import scratch_path
+from sortie.session import checkpoint_root, scratch_path
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -52,3 +55,21 @@ def language_identification(spark: SparkSession, root: str) -> DataFrame:
     dictionaries = learn_dictionaries(docs.where(~held_out(4, 2)))
     found = identify_language(docs.select("doc_id", "text"), dictionaries)
     return found.select("doc_id", held_out(4, 2).alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score", "language.confident")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for every document by rules learned from the labelled share."""
+    checkpoint_root(spark)
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    sample = labelled_sample(docs.where(~held_out(4, 2)), _table(spark, root, "labels"), "quality")
+    scored = score_quality(docs, fit_rules(sample, "quality"), result="score")
+    return scored.select("doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """A calibrated toxicity score for every document, learned from the labelled share."""
+    checkpoint_root(spark)
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    sample = labelled_sample(docs.where(~held_out(4, 2)), _table(spark, root, "labels"), "toxic")
+    scored = score_toxicity(docs, fit_toxicity(sample, "toxic"), result="score")
+    return scored.select("doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

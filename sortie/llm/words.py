@@ -72,7 +72,9 @@ class Words:
     """The words of a few whole documents.
 
     ``first[i]:first[i + 1]`` are the words of document ``i``; ``start`` and ``end`` are
-    byte positions in ``data``; ``rows`` are the documents' positions in the batch.
+    byte positions in ``data``, of which ``bounds[i]:bounds[i + 1]`` are document ``i``'s;
+    ``capitals`` counts the letters A-Z of each document before they were lower-cased, and
+    ``rows`` are the documents' positions in the batch.
     """
 
     data: np.ndarray
@@ -80,6 +82,8 @@ class Words:
     end: np.ndarray
     first: np.ndarray
     hashes: np.ndarray
+    bounds: np.ndarray
+    capitals: np.ndarray
     rows: range
 
     @property
@@ -90,6 +94,10 @@ class Words:
         """For each word, the document (from 0) that it belongs to."""
         return np.repeat(np.arange(len(self.rows)), self.counts)
 
+    def beginnings(self, size: int) -> np.ndarray:
+        """Hashes of the first ``size`` bytes of all words; a shorter word counts whole."""
+        return _range_hashes(self.data.astype(np.uint64) + np.uint64(1), self.start, np.minimum(self.end, self.start + size), _BYTE_POWERS)
+
     def run_hashes(self, n: int) -> np.ndarray:
         """For each word, the hash of the ``n`` words from there (wrong where a document ends sooner)."""
         at = np.arange(max(0, len(self.hashes) - n + 1))
@@ -124,6 +132,8 @@ def split_words(column: pa.Array, word_bytes: np.ndarray = SPACED, lower: bool =
     while begin < len(column):
         stop = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + CHUNK_BYTES, side="right")) - 1)
         part, bounds = data[offsets[begin] : offsets[stop]], offsets[begin : stop + 1] - offsets[begin]
+        capital = np.concatenate([[0], np.cumsum((part >= 0x41) & (part <= 0x5A))])
+        capitals = capital[bounds[1:]] - capital[bounds[:-1]]
         part = _LOWER[part] if lower else part
         inside = np.zeros(len(part) + 2, dtype=bool)
         inside[1:-1] = word_bytes[part]
@@ -132,5 +142,5 @@ def split_words(column: pa.Array, word_bytes: np.ndarray = SPACED, lower: bool =
         start = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1]))
         end = np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1
         hashes = _range_hashes(part.astype(np.uint64) + np.uint64(1), start, end, _BYTE_POWERS)
-        yield Words(part, start, end, np.searchsorted(start, bounds), hashes, range(begin, stop))
+        yield Words(part, start, end, np.searchsorted(start, bounds), hashes, bounds, capitals, range(begin, stop))
         begin = stop
