@@ -56,6 +56,7 @@ def pack_batches(
     buckets: int = 16,
     batch_tokens: int = 65536,
     group_rows: int = 20000,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per document with its bucket, its batch and its padding.
 
@@ -67,11 +68,13 @@ def pack_batches(
     last batch of a group can have room left.
 
     Returns ``key``, ``n_tokens``, ``bucket_length``, ``batch`` (a string, unique over all
-    buckets), ``slot`` (position in the batch) and ``padding``.  Null and empty texts have
+    buckets), ``slot`` (position in the batch), ``padding`` and the ``carried`` columns of ``docs``
+    in a struct ``document`` if any are named.  Null and empty texts have
     length 0 and share batches of boundary 1 or more.  Rows with equal keys stay separate
     rows.  An empty table gives no rows.
     """
-    sized = docs.select(F.col(key), (word_count() if length is None else length).alias("n_tokens"))
+    document = [F.struct(*[F.col(f"`{c}`") for c in carried]).alias("document")] if carried else []
+    sized = docs.select(F.col(key), (word_count() if length is None else length).alias("n_tokens"), *document)
     sized = sized.withColumn("rounded", _rounded(F.col("n_tokens")))
     histogram = sorted(tuple(r) for r in sized.groupBy("rounded").count().collect())
     if not histogram:
@@ -97,4 +100,5 @@ def pack_batches(
         F.concat_ws("-", "bucket_length", "group", F.floor(F.col("place") / capacity)).alias("batch"),
         F.pmod(F.col("place"), capacity).cast("int").alias("slot"),
         (F.col("bucket_length") - F.col("n_tokens")).alias("padding"),
+        *["document" for _ in document],
     )

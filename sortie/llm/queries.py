@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from sortie.llm.decontaminate import benchmark_hits
 from sortie.llm.language import identify_language, learn_dictionaries
+from sortie.llm.language_model import count_tokens, learn_vocabulary, score_texts, train
+from sortie.llm.near_copies import near_copy_classes
 from sortie.llm.packing import pack_batches
 from sortie.llm.quality import fit_rules, score_quality
+from sortie.llm.repeats import remove_repeats
 from sortie.llm.samples import labelled_sample
 from sortie.llm.toxicity import fit_toxicity, score_toxicity
 from sortie.llm.warc import read_archives, write_archives
@@ -24,6 +27,18 @@ def held_out(parts: int, part: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts == part
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages that occur earlier in the corpus."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return remove_repeats(docs).select("doc_id", "repeats.n_words", "repeats.n_removed", "repeats.kept_sha256")
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The class of copies and near copies that each document belongs to."""
+    checkpoint_root(spark)
+    return near_copy_classes(_table(spark, root, "documents"))
+
+
 def length_packing(spark: SparkSession, root: str) -> DataFrame:
     """Every document placed in a padded training batch of its length bucket."""
     return pack_batches(_table(spark, root, "documents"))
@@ -73,3 +88,14 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     sample = labelled_sample(docs.where(~held_out(4, 2)), _table(spark, root, "labels"), "toxic")
     scored = score_toxicity(docs, fit_toxicity(sample, "toxic"), result="score")
     return scored.select("doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is under a language model trained on four fifths of the corpus."""
+    checkpoint_root(spark)
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    learned = docs.where(~held_out(5, 1))
+    counts = count_tokens(learned).checkpoint()
+    vocabulary = learn_vocabulary(counts)
+    scored = score_texts(docs, train(learned, vocabulary), vocabulary, counts)
+    return scored.withColumn("held_out", held_out(5, 1))
