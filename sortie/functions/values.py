@@ -58,7 +58,9 @@ def round_to(col, digits: int = -3) -> Column:
 
 def pseudo_log(col, sigma: float = 1.0, base: float = 10.0) -> Column:
     """Signed pseudo-log scale ``asinh(x / (2 sigma)) / ln(base)``, linear near zero."""
-    return F.asinh(_c(col) / (2.0 * sigma)) / math.log(base)
+    x = _c(col) / (2.0 * sigma)
+    # asinh is odd, and loses precision for large negative values.
+    return F.signum(x) * F.asinh(F.abs(x)) / math.log(base)
 
 
 def log10_positive(col) -> Column:

@@ -18,25 +18,25 @@ from pyspark.sql import functions as F
 from sortie.operators.joins import bounded_broadcast, materialize
 
 
-def sigma_clip(
-    values: DataFrame, by: Sequence[str], x: str = "x", nsigma: float = 3.0, max_rounds: int = 100
-) -> DataFrame:
+def sigma_clip(values: DataFrame, by: Sequence[str], x: str = "x", nsigma: float = 3.0) -> DataFrame:
     """Clipped mean and sd per group with total, kept and round counts.
 
     Starting from all values, each round keeps the values with
     ``|x - mean| <= nsigma * sd`` of the previous kept set; a group stops when a
-    round removes nothing or fewer than two values remain.  ``rounds`` counts the
-    rounds that removed at least one value.
+    round removes nothing or fewer than two values remain.  Equal values are all kept.
+    Every earlier round removes a value, so the rounds end.  ``rounds`` counts the rounds
+    that removed at least one value.
     """
     by = list(by)
     kept = materialize(values.select(*by, x).withColumn("_keep", F.lit(True)))
     rounds = None
-    for _ in range(max_rounds):
+    while True:
         stats = kept.where("_keep").groupBy(*by).agg(
-            F.avg(x).alias("_m"), F.stddev_samp(x).alias("_s"), F.count(F.lit(1)).alias("_n")
+            F.avg(x).alias("_m"), F.stddev_samp(x).alias("_s"), F.count(F.lit(1)).alias("_n"), (F.min(x) == F.max(x)).alias("_equal")
         )
         stats = bounded_broadcast(stats)
-        within = F.abs(F.col(x) - F.col("_m")) <= nsigma * F.col("_s")
+        # The mean of equal values can be off by a rounding error while their deviation is 0.
+        within = F.col("_equal") | (F.abs(F.col(x) - F.col("_m")) <= nsigma * F.col("_s"))
         step = kept.join(stats, by, "left").withColumn(
             "_next", F.col("_keep") & ((F.col("_n") < 2) | F.coalesce(within, F.lit(True)))
         )

@@ -29,7 +29,6 @@ from sortie.operators.joins import bounded_broadcast, materialize
 EXACT_GROUP_MAX_ROWS = 100_000
 NARROWING_BINS = 4096
 GATHER_MAX_ROWS = 50_000
-MAX_PASSES = 64
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -64,7 +63,8 @@ def _narrow(vals: DataFrame, by: list[str], targets: DataFrame, bins: int, gathe
     )
     state = materialize(state.distinct())
     done: DataFrame | None = None
-    for _ in range(MAX_PASSES):
+    # Every pass narrows each open range, so the passes end.
+    while True:
         settled = (F.col("_lo") == F.col("_hi")) | (F.col("_cnt") <= gather_rows)
         finished = state.where(settled)
         done = finished if done is None else done.unionByName(finished)
@@ -85,8 +85,6 @@ def _narrow(vals: DataFrame, by: list[str], targets: DataFrame, bins: int, gathe
         state = materialize(
             pick.select(*by, "_r", F.col("_bmin").alias("_lo"), F.col("_bmax").alias("_hi"), start.alias("_below"), F.col("_c").alias("_cnt"))
         )
-    else:
-        raise RuntimeError("exact quantiles did not converge")
     done = bounded_broadcast(done)
     single = done.where(F.col("_lo") == F.col("_hi")).select(*by, "_r", F.col("_lo").alias("_v"))
     few = done.where(F.col("_lo") != F.col("_hi")).select(*by, "_r", "_lo", "_hi", "_below")

@@ -120,7 +120,7 @@ def bottle_merge(bottles: DataFrame, merged: DataFrame, flights_b: DataFrame, co
         .drop("_bf")
         .withColumn(
             BIN_COL,
-            F.explode(interval_bins(F.col("start_sample_date_time"), F.col("stop_sample_date_time"), BOTTLE_BIN_SECONDS)),
+            F.explode_outer(interval_bins(F.col("start_sample_date_time"), F.col("stop_sample_date_time"), BOTTLE_BIN_SECONDS)),
         )
     )
     m_aircraft = flights_b.select(F.col("flightNumber").alias("_mf"), F.col("aircraft").alias("_m_aircraft"))

@@ -43,6 +43,8 @@ def _fs(spark: SparkSession, path: str):
 def _publish(spark: SparkSession, staging: str, path: str) -> None:
     src, fs = _fs(spark, staging)
     dst, _ = _fs(spark, path)
+    if fs.exists(dst):
+        raise FileExistsError(f"{path} exists; the new table is in {staging}")
     if not fs.rename(src, dst):
         raise OSError(f"could not move {staging} to {path}")
 
@@ -55,7 +57,7 @@ def _staging_path(path: str) -> str:
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write a table atomically: into a new staging folder, then renamed into place.
 
-    Nothing is overwritten: an existing table at ``path`` makes the rename fail.
+    Nothing is overwritten: an existing table at ``path`` raises an error.
     """
     staging = _staging_path(path)
     writer = df.write.mode("error")

@@ -628,11 +628,12 @@ class SizeStream:
         self.out = f"{state_dir}/size_distributions"
         self.finished = f"{state_dir}/finished_files"
 
-    def _done(self) -> DataFrame:
-        """Files already regridded: a small table written after each batch's results."""
+    def _done(self, batch_id: int) -> DataFrame:
+        """Files that other batches have regridded; a batch that runs again redoes its own."""
         if not path_exists(self.spark, self.finished):
             return self.spark.createDataFrame([], "path string")
-        return self.spark.read.schema("path string").parquet(self.finished)
+        finished = self.spark.read.schema("path string, batch bigint").parquet(self.finished)
+        return finished.where(F.col("batch") != batch_id).select("path")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         smps = batch.where(particle_file_type(base_name(F.col("path"))) == "SMPS")
@@ -642,7 +643,7 @@ class SizeStream:
         self.landing.write(smps, batch_id)
         claims = _keys(smps.select(claimed_flight(base_name(F.col("path"))).alias("c")), "c")
         lines = self.landing.read(claims).where(F.col("path").isin(paths)).dropDuplicates(["path", "line_no"])
-        ready = bounded_broadcast(complete_files(lines).join(self._done(), "path", "left_anti"))
+        ready = bounded_broadcast(complete_files(lines).join(self._done(batch_id), "path", "left_anti"))
         todo = lines.join(ready, "path", "left_semi")
         result = sizedist.size_distributions(sizedist.parse_size_scans(todo)).select(*self.COLUMNS)
         result.write.mode("overwrite").parquet(f"{self.out}/batch={batch_id}")
