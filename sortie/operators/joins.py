@@ -2,27 +2,16 @@
 
 Dimension tables of a campaign (flights, airborne windows, revisions, regions,
 size grids) grow with the number of flights, not with the sample rate, but their
-size is still measured before they are broadcast.  ``bounded_broadcast`` caches
-the table, counts it, and returns a broadcast hint only under the bound; above
-it the cache is dropped at once and the caller's join falls back to a shuffle
-join chosen by Catalyst and AQE.  A lost executor only loses cached blocks,
-which Spark recomputes from the (short) lineage.
-
-Spark matches cached data by plan, and a re-read of a folder that has grown
-since (a streaming landing folder, a refreshed table) has the same plan as the
-first read.  Each cached table therefore carries a unique literal column, so no
-later query can pick up a stale copy.  Jobs that run many small steps in one
-session (micro-batches) wrap each step in :func:`released_dimensions`, which
-unpersists the tables measured inside it.  ``materialize`` instead writes a
-reliable checkpoint, for results of iterative loops or expensive plans.
+size is still measured before they are broadcast.  ``bounded_broadcast`` writes
+the table to the reliable checkpoint folder, counts it there, and returns a
+broadcast hint only under the bound; above it the caller's join is a shuffle join
+chosen by Catalyst and AQE.  Nothing stays cached in the session, a lost executor
+costs nothing, and a folder that has grown since is never mistaken for its older
+state.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,28 +27,7 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-_TAG = "_measured_tag"
-_scopes: list[list[DataFrame]] = []
-
-
-@contextmanager
-def released_dimensions() -> Iterator[None]:
-    """Unpersist every table measured by :func:`bounded_broadcast` inside the block when it ends."""
-    _scopes.append([])
-    try:
-        yield
-    finally:
-        for df in _scopes.pop():
-            df.unpersist()
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Cache a small derived table, count it, and mark it for broadcast if it has at most ``max_rows``."""
-    tagged = df.withColumn(_TAG, F.lit(uuid.uuid4().hex)).cache()
-    n = tagged.count()
-    if n > max_rows:
-        tagged.unpersist()
-        return df
-    if _scopes:
-        _scopes[-1].append(tagged)
-    return F.broadcast(tagged.drop(_TAG))
+    """Materialise a small derived table and mark it for broadcast if it has at most ``max_rows``."""
+    kept = materialize(df)
+    return F.broadcast(kept) if kept.count() <= max_rows else kept

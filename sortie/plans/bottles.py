@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sortie.functions.values import trim_whitespace
 from sortie.operators.intervals import BIN_COL, interval_bins, point_bin
+from sortie.operators.joins import bounded_broadcast
 from sortie.sources.tables import VOC_SPECIES
 
 BOTTLE_COLUMNS = (
@@ -109,35 +110,22 @@ def bottle_lod_summary(long_results: DataFrame) -> DataFrame:
 def bottle_merge(bottles: DataFrame, merged: DataFrame, flights_b: DataFrame, cols=BOTTLE_MERGED_AVERAGES) -> DataFrame:
     """Mean of each merged column over the closed fill interval of every bottle.
 
-    Merged buckets match on their label time and on the aircraft of the bottle's
-    flight.  Bottles are exploded to the hour bins they touch and left-joined to the
-    buckets on ``(aircraft, bin)`` with the exact interval test, then grouped per
-    bottle, so a bottle with no match keeps null means.
+    Merged buckets match on their label time and on the aircraft of the bottle's flight.
+    The bottles' fill intervals, cut into hour bins, are the small side of an equi-join with
+    the exact interval test, so the merged table is not shuffled for it.  The means then join
+    back to all bottles: one without a match, or with reversed times, keeps null means.
     """
-    aircraft = flights_b.select(F.col("flightNumber").alias("_bf"), F.col("aircraft").alias("_b_aircraft"))
-    b = (
-        bottles.join(aircraft, bottles["flightNumber"] == aircraft["_bf"], "left")
-        .drop("_bf")
-        .withColumn(
-            BIN_COL,
-            F.explode_outer(interval_bins(F.col("start_sample_date_time"), F.col("stop_sample_date_time"), BOTTLE_BIN_SECONDS)),
-        )
+    aircraft = flights_b.select("flightNumber", F.col("aircraft").alias("_aircraft"))
+    fills = bottles.join(aircraft, "flightNumber").select(
+        F.struct(*BOTTLE_KEY).alias("_bottle"),
+        "_aircraft",
+        F.col("start_sample_date_time").alias("_start"),
+        F.col("stop_sample_date_time").alias("_stop"),
+        F.explode(interval_bins(F.col("start_sample_date_time"), F.col("stop_sample_date_time"), BOTTLE_BIN_SECONDS)).alias(BIN_COL),
     )
-    m_aircraft = flights_b.select(F.col("flightNumber").alias("_mf"), F.col("aircraft").alias("_m_aircraft"))
-    m = (
-        merged.select(F.col("flightNumber").alias("_mflight"), F.col("date").alias("_mdate"), *cols)
-        .join(m_aircraft, F.col("_mflight") == F.col("_mf"))
-        .withColumn("_mbin", point_bin(F.col("_mdate"), BOTTLE_BIN_SECONDS))
-        .drop("_mf", "_mflight")
-    )
-    cond = (
-        (b["_b_aircraft"] == m["_m_aircraft"])
-        & (b[BIN_COL] == m["_mbin"])
-        & m["_mdate"].between(b["start_sample_date_time"], b["stop_sample_date_time"])
-    )
-    joined = b.join(m, cond, "left")
-    passthrough = [c for c in bottles.columns if c not in BOTTLE_KEY]
-    return joined.groupBy(*BOTTLE_KEY).agg(
-        *[F.first(c, ignorenulls=False).alias(c) for c in passthrough],
-        *[F.avg(c).alias(c) for c in cols],
-    ).select(*BOTTLE_COLUMNS, *[c for c in bottles.columns if c not in BOTTLE_COLUMNS], *cols)
+    m = merged.select("flightNumber", F.col("date").alias("_date"), *cols).join(aircraft, "flightNumber")
+    m = m.withColumn(BIN_COL, point_bin(F.col("_date"), BOTTLE_BIN_SECONDS)).drop("flightNumber")
+    inside = m.join(bounded_broadcast(fills), ["_aircraft", BIN_COL]).where(F.col("_date").between(F.col("_start"), F.col("_stop")))
+    means = inside.groupBy("_bottle").agg(*[F.avg(c).alias(c) for c in cols])
+    joined = bottles.withColumn("_bottle", F.struct(*BOTTLE_KEY)).join(means, "_bottle", "left")
+    return joined.select(*BOTTLE_COLUMNS, *[c for c in bottles.columns if c not in BOTTLE_COLUMNS], *cols)

@@ -44,8 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     On a cluster this is ``spark.checkpoint.dir`` (or the directory already set on
-    the SparkContext).  Only when neither is set -- a local run or a test -- a
-    fresh folder is created and registered as the checkpoint directory.
+    the SparkContext).  Where neither is set, a local session gets a fresh folder, and
+    a cluster an error, since its executors could not share such a folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -55,6 +55,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if conf_dir:
         sc.setCheckpointDir(conf_dir)
         return sc.getCheckpointDir() or conf_dir
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local_dir = tempfile.mkdtemp(prefix="sortie-checkpoint-")
     sc.setCheckpointDir(local_dir)
     return sc.getCheckpointDir() or local_dir
