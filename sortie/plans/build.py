@@ -7,23 +7,22 @@ into place only when complete, so a stopped run never leaves a partial table, an
 a rerun skips every stage whose table already exists.
 
 ``refresh_merged`` keeps a merged table current as new file revisions land: it
-records the revisions (and a fingerprint of the particle files) used for each
-flight, rebuilds only flights whose inputs changed, and replaces just their
-partitions.
+records the revisions (and a fingerprint of the particle rows) used for each
+flight, writes new rows for the flights whose inputs changed, and switches to them
+in one step.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from sortie.functions.names import base_name, claimed_flight
 from sortie.operators import sizedist
-from sortie.operators.joins import bounded_broadcast
+from sortie.operators.joins import bounded_broadcast, materialize
 from sortie.operators.revisions import latest_revision, latest_revisions
 from sortie.operators.spatial import build_polygons
 from sortie.plans import bottles as bottle_plans
@@ -31,7 +30,6 @@ from sortie.plans import catalog as catalog_plans
 from sortie.plans import feeds, reports
 from sortie.plans.feeds import Campaign
 from sortie.session import path_exists
-from sortie.streaming.incremental import FlightTable
 
 
 def _fs(spark: SparkSession, path: str):
@@ -154,97 +152,97 @@ def build_campaign(spark: SparkSession, root: str, out: str, export: bool = True
 
 # ----------------------------------------------------------------------------- refresh
 
-MERGED_REFRESH_COLUMNS = list(feeds.MERGED_COLUMNS)
-RECORD_SCHEMA = "flightNumber string, core long, nitrates long, fgga long, particles_n long, particles_hash long"
+# What a flight's merged rows depend on: revisions, and the particle rows that fall to it.
+INPUTS = ("core", "nitrates", "fgga", "particles_n", "particles_hash")
+RECORD_SCHEMA = "flightNumber string, " + ", ".join(f"{c} long" for c in INPUTS) + ", part string, version long"
 
 
 def input_record(c: Campaign) -> DataFrame:
-    """Per flight: newest revision of each feed and a fingerprint of its aircraft's particle files.
+    """Per flight: newest revision of each feed and a fingerprint of its particle rows.
 
-    Particle rows move between flights of one aircraft, so a changed file marks every
-    flight of the aircraft that flew its claimed flight.
+    Particle files are named after the first flight of a day, and their rows go to the flight
+    that was airborne.  The fingerprint covers the rows as assigned, so it changes with the file
+    and with any airborne window that decides where the rows go, and only for flights concerned.
     """
     t = c.tables
-    revs = None
+    revisions = None
     for feed, table in (("core", t.core_samples), ("nitrates", t.nitrate_samples), ("fgga", t.fgga_samples)):
-        r = latest_revisions(table).withColumnRenamed("revision", feed)
-        revs = r if revs is None else revs.join(r, "flightNumber", "full")
-    text = t.instrument_text.select(
-        claimed_flight(base_name(F.col("path"))).alias("_claimed"), F.xxhash64("path", "line_no", "line").alias("_h")
-    )
-    fl = t.flight_list.select("flightNumber", "aircraft")
-    per_aircraft = (
-        text.join(bounded_broadcast(fl.withColumnRenamed("flightNumber", "_claimed")), "_claimed")
-        .groupBy("aircraft")
-        .agg(F.count(F.lit(1)).alias("particles_n"), F.bit_xor("_h").alias("particles_hash"))
-    )
-    particles = fl.join(per_aircraft, "aircraft").select("flightNumber", "particles_n", "particles_hash")
-    return revs.join(particles, "flightNumber", "full").select(
-        "flightNumber", "core", "nitrates", "fgga", "particles_n", "particles_hash"
-    )
-
-
-def merged_for_flights(c: Campaign, flights: list[str]) -> DataFrame:
-    """merged_series restricted to ``flights``; feeds are read for those flights only."""
-    t = c.tables
-    keep = F.col("flightNumber").isin(flights)
-    core = t.core_samples.where(keep)
-    windows = bounded_broadcast(feeds.flight_windows(t.core_samples))
+        newest = latest_revisions(table).withColumnRenamed("revision", feed)
+        revisions = newest if revisions is None else revisions.join(newest, "flightNumber", "full")
+    hashes = None
+    for kind, columns in (("AMS", feeds.AMS_SPECIES), ("SP2", feeds.SP2_COLUMNS)):
+        rows = feeds.particle_dated(feeds.particle_wide(t.instrument_text, kind), c.flights())
+        rows = rows.select("flightNumber", F.xxhash64(F.lit(kind), "date", *columns).alias("_h"))
+        hashes = rows if hashes is None else hashes.union(rows)
+    particles = hashes.groupBy("flightNumber").agg(F.count(F.lit(1)).alias("particles_n"), F.bit_xor("_h").alias("particles_hash"))
+    return revisions.join(particles, "flightNumber", "full").select("flightNumber", *INPUTS)
+
+
+def merged_for_flights(c: Campaign, flights: DataFrame) -> DataFrame:
+    """merged_series restricted to ``flights``, a table of codes; feeds are reduced to them first."""
+    t, chosen = c.tables, bounded_broadcast(flights.select("flightNumber"))
+    of = lambda rows: rows.join(chosen, "flightNumber", "left_semi")
     merged = feeds.merge_feeds(
-        feeds.core_10s(latest_revision(core), windows),
+        feeds.core_10s(latest_revision(of(t.core_samples)), c.windows()),
         [
-            feeds.tidy_nitrates(latest_revision(t.nitrate_samples.where(keep)), windows),
-            feeds.fgga_10s(latest_revision(t.fgga_samples.where(keep))),
-            feeds.tidy_particles(t.instrument_text, c.flights(), "AMS").where(keep),
-            feeds.tidy_particles(t.instrument_text, c.flights(), "SP2").where(keep),
+            feeds.tidy_nitrates(latest_revision(of(t.nitrate_samples)), c.windows()),
+            feeds.fgga_10s(latest_revision(of(t.fgga_samples))),
+            *[of(feeds.tidy_particles(t.instrument_text, c.flights(), kind)) for kind in ("AMS", "SP2")],
         ],
     )
     return merged.select(*feeds.MERGED_COLUMNS)
 
 
+def _current_record(spark: SparkSession, table_dir: str) -> DataFrame:
+    records = spark.read.schema(RECORD_SCHEMA).parquet(f"{table_dir}/record")
+    return records.where(F.col("version") == F.lit(records.agg(F.max("version")).first()[0]))
+
+
+def _publish_merged(c: Campaign, table_dir: str, version: int, changed: DataFrame, current: DataFrame, kept: DataFrame | None) -> None:
+    """Write the rows of ``changed`` flights beside the old ones, then switch to them with a new record."""
+    part = f"part-{uuid.uuid4().hex}"
+    merged_for_flights(c, changed).write.parquet(f"{table_dir}/data/part={part}")
+    record = current.join(changed, "flightNumber", "left_semi").withColumn("part", F.lit(part))
+    if kept is not None:
+        record = record.unionByName(kept.join(changed, "flightNumber", "left_anti").drop("version"))
+    write_table(record, f"{table_dir}/record/version={version}")
+
+
 def write_merged(c: Campaign, table_dir: str, version: int = 0) -> None:
     """Full build of a refreshable merged table with its input record."""
-    record = input_record(c)
-    flights = [r[0] for r in record.select("flightNumber").collect()]
-    FlightTable(c.spark, table_dir, MERGED_REFRESH_COLUMNS).replace(merged_for_flights(c, flights), flights, version)
-    record.write.mode("overwrite").partitionBy("flightNumber").parquet(f"{table_dir}/record")
+    current = materialize(input_record(c))
+    _publish_merged(c, table_dir, version, current.select("flightNumber"), current, None)
 
 
-def _merged_schema() -> T.StructType:
-    return T.StructType(
-        [T.StructField("flightNumber", T.StringType()), T.StructField("date", T.TimestampType())]
-        + [T.StructField(c, T.DoubleType()) for c in MERGED_REFRESH_COLUMNS[2:]]
-    )
+def read_merged(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The merged table as the newest record names its parts; older parts stay for readers that began before."""
+    kinds = {"flightNumber": "string", "date": "timestamp"}
+    schema = ", ".join(f"{x} {kinds.get(x, 'double')}" for x in feeds.MERGED_COLUMNS)
+    data = spark.read.schema(f"{schema}, part string").parquet(f"{table_dir}/data")
+    live = bounded_broadcast(_current_record(spark, table_dir).select("flightNumber", "part"))
+    return data.join(live, ["flightNumber", "part"], "left_semi").select(*feeds.MERGED_COLUMNS)
 
 
-def read_merged(spark: SparkSession, table_dir: str) -> DataFrame:
-    return FlightTable(spark, table_dir, MERGED_REFRESH_COLUMNS).read(_merged_schema())
+def _changed(current: DataFrame, previous: DataFrame) -> DataFrame:
+    before = previous.select("flightNumber", *[F.col(x).alias(f"_{x}") for x in INPUTS])
+    same = reduce(lambda a, b: a & b, [F.col(x).eqNullSafe(F.col(f"_{x}")) for x in INPUTS])
+    return current.join(before, "flightNumber", "full").where(~same).select("flightNumber")
 
 
-def changed_flights(c: Campaign, table_dir: str) -> tuple[list[str], DataFrame]:
+def changed_flights(c: Campaign, table_dir: str) -> DataFrame:
     """Flights whose recorded inputs differ from the current ones (new and vanished flights too)."""
-    current = bounded_broadcast(input_record(c))
-    previous = c.spark.read.schema(RECORD_SCHEMA).parquet(f"{table_dir}/record")
-    cols = ["core", "nitrates", "fgga", "particles_n", "particles_hash"]
-    joined = current.alias("n").join(previous.alias("o"), "flightNumber", "full")
-    differs = F.lit(False)
-    for col in cols:
-        differs = differs | ~F.col(f"n.{col}").eqNullSafe(F.col(f"o.{col}"))
-    changed = joined.where(differs).select("flightNumber")
-    flights = [r[0] for r in changed.collect()]
-    return flights, current
+    return _changed(input_record(c), _current_record(c.spark, table_dir))
 
 
 def refresh_merged(c: Campaign, table_dir: str, version: int) -> DataFrame:
-    """Rebuild and replace only changed flights; return the whole table after the refresh."""
-    flights, current = changed_flights(c, table_dir)
-    if flights:
-        rows = merged_for_flights(c, flights)
-        FlightTable(c.spark, table_dir, MERGED_REFRESH_COLUMNS).replace(rows, flights, version)
-        new_record = current.where(F.col("flightNumber").isin(flights))
-        empty = c.spark.createDataFrame([(f, None, None, None, None, None) for f in flights], RECORD_SCHEMA)
-        new_record = empty.join(new_record.select("flightNumber"), "flightNumber", "left_anti").unionByName(new_record)
-        new_record.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("flightNumber").parquet(
-            f"{table_dir}/record"
-        )
+    """Rebuild only changed flights; return the whole table after the refresh.
+
+    ``version`` must be higher than that of the last build.  A reader sees the table either as it
+    was or wholly refreshed, since one rename publishes the new record, and a refresh that
+    stops midway leaves the table as it was.
+    """
+    current, previous = materialize(input_record(c)), _current_record(c.spark, table_dir)
+    changed = materialize(_changed(current, previous))
+    if not changed.isEmpty():
+        _publish_merged(c, table_dir, version, changed, current, previous)
     return read_merged(c.spark, table_dir)
