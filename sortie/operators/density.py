@@ -7,9 +7,8 @@ evaluated at ``points`` evenly spaced values spanning the range of all groups.
 
 ``kde_exact`` sums one kernel term per row and grid point.  ``kde_binned`` first
 spreads each row linearly onto a per-group grid of width ``h/40`` (a partial
-aggregate, so the work after it scales with occupied bins, not rows) and only
-evaluates grid points within eight bandwidths of each bin, where the kernel is
-not negligible.  Group statistics are one small aggregate, measured and
+aggregate, so the work after it scales with occupied bins, not rows) and then
+evaluates every grid point for every occupied bin.  Group statistics are one small aggregate, measured and
 broadcast back to the rows.
 """
 
@@ -25,7 +24,6 @@ from sortie.operators.joins import bounded_broadcast
 from sortie.operators.quantiles import exact_quantiles
 
 INV_SQRT_2PI = 1.0 / math.sqrt(2.0 * math.pi)
-EXACT_QUANTILE_MAX_ROWS = 100_000
 
 
 def _phi(z: Column) -> Column:
@@ -49,35 +47,17 @@ def grid_range(values: DataFrame, x: str = "x") -> tuple[float | None, float | N
     return row["lo"], row["hi"]
 
 
-def group_statistics(values: DataFrame, by: Sequence[str], x: str = "x", exact: bool = True) -> DataFrame:
+def group_statistics(values: DataFrame, by: Sequence[str], x: str = "x") -> DataFrame:
     """Count, sd, quartiles, smallest value and bandwidth of groups with at least two rows.
 
-    With ``exact`` the quartiles interpolate between order statistics and come
-    from :func:`exact_quantiles`, which never holds a large group in one task.
-    Otherwise groups up to ``EXACT_QUANTILE_MAX_ROWS`` still use exact quartiles
-    and larger ones a mergeable sketch whose rank error is at most n/1e6, which
-    keeps the bandwidth within a fraction of a percent in a single pass.
+    The quartiles interpolate between order statistics and come from
+    :func:`exact_quantiles`, which never holds a large group in one task.
     """
     by = list(by)
-    if exact:
-        extra = [F.stddev_samp(x).alias("sd"), F.min(x).alias("xmin")]
-        stats = exact_quantiles(values, by, x, [0.25, 0.75], out="_q", extra=extra).where(F.col("n") >= 2)
-        q25, q75 = F.col("_q")[0], F.col("_q")[1]
-    else:
-        counts = values.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
-        sized = values.join(bounded_broadcast(counts), list(by))
-        small = F.col("n") <= EXACT_QUANTILE_MAX_ROWS
-        stats = sized.groupBy(*by, "n").agg(
-            F.stddev_samp(x).alias("sd"),
-            F.percentile(F.when(small, F.col(x)), [0.25, 0.75]).alias("_qe"),
-            F.percentile_approx(F.when(~small, F.col(x)), [0.25, 0.75], 1_000_000).alias("_qa"),
-            F.min(x).alias("xmin"),
-        )
-        q25 = F.coalesce(F.col("_qe")[0], F.col("_qa")[0])
-        q75 = F.coalesce(F.col("_qe")[1], F.col("_qa")[1])
-    return stats.select(
-        *by, "n", "sd", "xmin", _bandwidth(F.col("n"), F.col("sd"), q25, q75, F.col("xmin")).alias("bandwidth")
-    )
+    extra = [F.stddev_samp(x).alias("sd"), F.min(x).alias("xmin")]
+    stats = exact_quantiles(values, by, x, [0.25, 0.75], out="_q", extra=extra).where(F.col("n") >= 2)
+    width = _bandwidth(F.col("n"), F.col("sd"), F.col("_q")[0], F.col("_q")[1], F.col("xmin"))
+    return stats.select(*by, "n", "sd", "xmin", width.alias("bandwidth"))
 
 
 def _grid_point(k: Column, lo: float, step: float) -> Column:
@@ -90,7 +70,7 @@ def kde_exact(values: DataFrame, by: Sequence[str], x: str = "x", points: int =
     if lo is None:
         return _empty(values, by)
     step = (hi - lo) / (points - 1)
-    stats = bounded_broadcast(group_statistics(values, by, x, exact=True))
+    stats = bounded_broadcast(group_statistics(values, by, x))
     rows = values.join(stats, list(by)).withColumn("point", F.explode(F.sequence(F.lit(1), F.lit(points))))
     g = _grid_point(F.col("point"), lo, step)
     terms = rows.withColumn("_t", _phi((g - F.col(x)) / F.col("bandwidth")))
@@ -109,17 +89,14 @@ def kde_exact(values: DataFrame, by: Sequence[str], x: str = "x", points: int =
 
 
 def kde_binned(
-    values: DataFrame, by: Sequence[str], x: str = "x", points: int = 512, bins_per_bandwidth: int = 40, cutoff: float = 8.0
+    values: DataFrame, by: Sequence[str], x: str = "x", points: int = 512, bins_per_bandwidth: int = 40
 ) -> DataFrame:
-    """Linearly binned density with the same rows, groups and grid as :func:`kde_exact`.
-
-    Grid points with no bin within ``cutoff`` bandwidths get density 0.
-    """
+    """Linearly binned density with the same rows, groups and grid as :func:`kde_exact`."""
     lo, hi = grid_range(values, x)
     if lo is None:
         return _empty(values, by)
     step = (hi - lo) / (points - 1)
-    stats = bounded_broadcast(group_statistics(values, by, x, exact=False))
+    stats = bounded_broadcast(group_statistics(values, by, x))
     delta = F.col("bandwidth") / bins_per_bandwidth
     t = (F.col(x) - F.col("xmin")) / delta
     rows = values.join(stats, list(by)).withColumn("_t", t).withColumn("_j", F.floor("_t").cast("long"))
@@ -138,12 +115,7 @@ def kde_binned(
     binned = spread.groupBy(*by, "n", "bandwidth", "xmin", "j").agg(F.sum("w").alias("w"))
     centre = F.col("xmin") + F.col("j") * F.col("bandwidth") / bins_per_bandwidth
     binned = binned.withColumn("_c", centre)
-    if step > 0:
-        k_lo = F.greatest(F.lit(1), F.ceil((F.col("_c") - cutoff * F.col("bandwidth") - lo) / step).cast("int") + 1)
-        k_hi = F.least(F.lit(points), F.floor((F.col("_c") + cutoff * F.col("bandwidth") - lo) / step).cast("int") + 1)
-        ks = F.when(k_hi >= k_lo, F.sequence(k_lo, k_hi))
-    else:
-        ks = F.sequence(F.lit(1), F.lit(points))
+    ks = F.sequence(F.lit(1), F.lit(points))
     terms = binned.withColumn("point", F.explode(ks)).withColumn(
         "_t", F.col("w") * _phi((_grid_point(F.col("point"), lo, step) - F.col("_c")) / F.col("bandwidth"))
     )

@@ -109,26 +109,6 @@ def spread_measures(
     )
 
 
-def nest(df: DataFrame, keys: Sequence[str], out: str = "data", max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Pack the other columns of each key's rows into an array of structs.
-
-    The largest group is measured first and the call refuses groups above
-    ``max_rows``, since a nested group is one row held by one task.
-    """
-    keys = list(keys)
-    biggest = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    if biggest is not None and biggest > max_rows:
-        raise ValueError(f"a group of {biggest} rows is too large to nest (limit {max_rows})")
-    rest = [c for c in df.columns if c not in keys]
-    return df.groupBy(*keys).agg(F.collect_list(F.struct(*rest)).alias(out))
-
-
-def unnest(df: DataFrame, col: str) -> DataFrame:
-    """Expand an array-of-structs column into one row per element; empty or null arrays give no row."""
-    others = [c for c in df.columns if c != col]
-    return df.select(*others, F.inline(col))
-
-
 def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
     """Bag union matching columns by name; columns absent from a frame are null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
@@ -148,10 +128,13 @@ def lookup(df: DataFrame, dim: DataFrame, on: Sequence[str], max_rows: int = DEF
 
 
 def keep_groups_with_data(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
-    """Only rows of groups with at least one non-null value among ``cols`` (a semi join)."""
+    """Only rows of groups with at least one non-null value among ``cols``.
+
+    Meant for groups of bounded size (a flight's 10 s buckets): the window reads ``df`` once and
+    holds one group per task.
+    """
     has = reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in cols])
-    groups = df.where(has).select(key).distinct()
-    return df.join(groups, key, "left_semi")
+    return df.withColumn("_has", F.max(has).over(Window.partitionBy(key))).where("_has").drop("_has")
 
 
 def index_within(df: DataFrame, by: Sequence[str], order: Sequence[str], out: str = "index") -> DataFrame:

@@ -67,7 +67,8 @@ def prepare_polygons(polygons: DataFrame) -> DataFrame:
     norm = F.sqrt(F.col("_sum.x") ** 2 + F.col("_sum.y") ** 2 + F.col("_sum.z") ** 2)
     p = p.withColumns({"cx": F.col("_sum.x") / norm, "cy": F.col("_sum.y") / norm, "cz": F.col("_sum.z") / norm})
     h = F.sqrt(F.col("cx") ** 2 + F.col("cy") ** 2)
-    p = p.withColumns({"ex": -F.col("cy") / h, "ey": F.col("cx") / h, "ez": F.lit(0.0)})
+    # A centre on the earth's axis has no east; any horizontal direction serves.
+    p = p.withColumns({"ex": F.when(h > 0, F.try_divide(-F.col("cy"), h)).otherwise(0.0), "ey": F.when(h > 0, F.try_divide(F.col("cx"), h)).otherwise(1.0), "ez": F.lit(0.0)})
     p = p.withColumns(
         {
             "nx": F.col("cy") * F.col("ez") - F.col("cz") * F.col("ey"),
@@ -121,7 +122,7 @@ def prepare_polygons(polygons: DataFrame) -> DataFrame:
     lon_span = F.array_max(F.transform("_pts", lambda s: s["lon"])) - F.array_min(F.transform("_pts", lambda s: s["lon"]))
     pad_lat = lat_span * 0.01 + 1e-6
     pad_lon = lon_span * 0.01 + 1e-6
-    return p.select(
+    boxed = p.select(
         "region",
         "cx",
         "cy",
@@ -138,6 +139,17 @@ def prepare_polygons(polygons: DataFrame) -> DataFrame:
         (F.array_min(F.transform("_pts", lambda s: s["lon"])) - pad_lon).alias("lon_min"),
         (F.array_max(F.transform("_pts", lambda s: s["lon"])) + pad_lon).alias("lon_max"),
     )
+    # A ring around a pole reaches to the pole and covers every longitude.
+    ring = F.struct(*boxed.columns)
+    north, south = (F.coalesce(_inside(F.lit(0.0), F.lit(lat), ring, False), F.lit(False)) for lat in (90.0, -90.0))
+    return boxed.withColumns(
+        {
+            "lat_min": F.when(south, -90.0).otherwise(F.col("lat_min")),
+            "lat_max": F.when(north, 90.0).otherwise(F.col("lat_max")),
+            "lon_min": F.when(north | south, -180.0).otherwise(F.col("lon_min")),
+            "lon_max": F.when(north | south, 180.0).otherwise(F.col("lon_max")),
+        }
+    )
 
 
 def planar_polygons(polygons: DataFrame) -> DataFrame:
