@@ -29,42 +29,31 @@ def _bad_elements(arr: str) -> Column:
 
 
 def core_quality_report(core: DataFrame) -> DataFrame:
-    """Per flight: repeats, older revisions, and null, short and NaN samples and spikes of current rows."""
-    distinct = core.groupBy("flightNumber", "date", "revision").agg(
-        F.count(F.lit(1)).alias("_copies"),
-        *[F.first(c).alias(c) for c in (*FAST_CORE_VARIABLES, "O3_TECO")],
+    """Per flight: repeats, older revisions, and null, short and NaN samples and spikes of current rows.
+
+    Each row is judged where it is read, so only its counts are shuffled.
+    """
+    lo, hi = ALTITUDE_RANGE
+    any_array = lambda test: F.greatest(*[test(F.col(a)).cast("int") for a in FAST_CORE_VARIABLES])
+    judged = core.select(
+        "flightNumber",
+        "date",
+        "revision",
+        any_array(lambda a: a.isNull()).alias("n_null_arrays"),
+        any_array(lambda a: a.isNotNull() & (F.size(a) != CORE_SAMPLES_PER_ROW)).alias("n_short"),
+        sum((_bad_elements(a) for a in FAST_CORE_VARIABLES), F.lit(0)).alias("n_nan_samples"),
+        F.coalesce(F.size(F.filter("ALT_GIN", lambda x: x.isNotNull() & ~F.isnan(x) & ((x < lo) | (x > hi)))), F.lit(0)).alias("n_alt_spikes"),
+        (F.col("O3_TECO").isNull() | F.isnan("O3_TECO")).cast("int").alias("n_null_o3"),
     )
+    faults = ("n_null_arrays", "n_short", "n_nan_samples", "n_alt_spikes", "n_null_o3")
+    distinct = judged.groupBy("flightNumber", "date", "revision").agg(F.count(F.lit(1)).alias("_copies"), *[F.first(c).alias(c) for c in faults])
     newest = bounded_broadcast(latest_revisions(core).withColumnRenamed("revision", "_newest"))
-    rows = distinct.join(newest, "flightNumber")
     current = F.col("revision") == F.col("_newest")
-    null_array = F.greatest(*[F.col(a).isNull().cast("int") for a in FAST_CORE_VARIABLES]) == 1
-    short = F.greatest(
-        *[(F.col(a).isNotNull() & (F.size(a) != CORE_SAMPLES_PER_ROW)).cast("int") for a in FAST_CORE_VARIABLES]
-    ) == 1
-    nan_samples = sum((_bad_elements(a) for a in FAST_CORE_VARIABLES), F.lit(0))
-    lo, hi = ALTITUDE_RANGE
-    spikes = F.coalesce(
-        F.size(F.filter("ALT_GIN", lambda x: x.isNotNull() & ~F.isnan(x) & ((x < lo) | (x > hi)))), F.lit(0)
-    )
-    return rows.groupBy("flightNumber").agg(
+    return distinct.join(newest, "flightNumber").groupBy("flightNumber").agg(
         F.sum("_copies").alias("n_rows"),
         F.sum(F.col("_copies") - 1).alias("n_repeats"),
         F.sum(F.when(~current, F.col("_copies")).otherwise(0)).alias("n_old"),
-        F.count(F.when(current & null_array, True)).alias("n_null_arrays"),
-        F.count(F.when(current & short, True)).alias("n_short"),
-        F.sum(F.when(current, nan_samples).otherwise(0)).cast("long").alias("n_nan_samples"),
-        F.sum(F.when(current, spikes).otherwise(0)).cast("long").alias("n_alt_spikes"),
-        F.count(F.when(current & (F.col("O3_TECO").isNull() | F.isnan("O3_TECO")), True)).alias("n_null_o3"),
-    ).select(
-        "flightNumber",
-        F.col("n_rows").cast("long"),
-        F.col("n_repeats").cast("long"),
-        F.col("n_old").cast("long"),
-        "n_null_arrays",
-        "n_short",
-        "n_nan_samples",
-        "n_alt_spikes",
-        "n_null_o3",
+        *[F.sum(F.when(current, F.col(c)).otherwise(0)).cast("long").alias(c) for c in faults],
     )
 
 

@@ -70,19 +70,17 @@ def flight_dimension(flight_list: DataFrame, windows: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- core
 
 
-def unpack_samples(rows: DataFrame, arrays=FAST_CORE_VARIABLES, rate_hz: int = FAST_RATE_HZ, outer: bool = False) -> DataFrame:
+def unpack_samples(rows: DataFrame, arrays=FAST_CORE_VARIABLES, rate_hz: int = FAST_RATE_HZ) -> DataFrame:
     """One row per sample of the per-second arrays: sample ``j`` is at ``date + j/rate``.
 
     The number of samples is the longest non-null array; a shorter or null array
-    gives null beyond its end, and NaN elements become null.  With ``outer`` a row
-    whose arrays are all null is kept once with a null ``_j``.
+    gives null beyond its end, and NaN elements become null.
     """
     sizes = [F.when(F.col(a).isNotNull(), F.size(a)).otherwise(F.lit(0)) for a in arrays]
     n = F.greatest(*sizes) if len(sizes) > 1 else sizes[0]
     idx = F.when(n > 0, F.sequence(F.lit(0), n - 1))
-    gen = F.explode_outer(idx) if outer else F.explode(idx)
     step_us = 1_000_000 // rate_hz
-    out = rows.withColumn("_j", gen)
+    out = rows.withColumn("_j", F.explode(idx))
     return out.withColumns(
         {
             "_sample_time": F.timestamp_micros(micros("date") + F.col("_j") * step_us),
@@ -98,40 +96,56 @@ def unpack_fast_core(core_current: DataFrame) -> DataFrame:
     return samples.select("flightNumber", F.col("_sample_time").alias("date"), *FAST_CORE_VARIABLES)
 
 
+def sample_sums(rows: DataFrame, arrays=FAST_CORE_VARIABLES, rate_hz: int = FAST_RATE_HZ, seconds: int = 10) -> DataFrame:
+    """Each row's arrays as a sum and a count per variable, without expanding the samples.
+
+    A row gives one result for each time bucket that its samples reach, nearly always one:
+    ``_bucket``, ``_part`` (from 0), ``_n`` samples, ``_s_<array>`` and ``_c_<array>``.  NaN and
+    null samples are left out of sums and counts.
+    """
+    step, width = 1_000_000 // rate_hz, seconds * 1_000_000
+    n = F.greatest(F.lit(0), *[F.coalesce(F.size(a), F.lit(0)) for a in arrays])
+    into = F.pmod(micros("date"), F.lit(width))
+    last = F.floor((into + F.greatest(n - 1, F.lit(0)) * step) / width).cast("int")
+    parts = rows.withColumns({"_n_row": n, "_into": into, "_part": F.explode(F.sequence(F.lit(0), last))})
+    edge = lambda part: F.least(F.greatest(F.ceil((part * width - F.col("_into")) / step), F.lit(0)), F.col("_n_row")).cast("int")
+    parts = parts.withColumns({"_from": edge(F.col("_part")), "_n": edge(F.col("_part") + 1) - edge(F.col("_part"))})
+    held = lambda a: F.filter(F.slice(a, F.col("_from") + 1, F.col("_n")), lambda x: x.isNotNull() & ~F.isnan(x))
+    parts = parts.withColumns({a: held(a) for a in arrays})
+    total = lambda a: F.aggregate(a, F.lit(0.0), lambda s, x: s + x)
+    return parts.withColumns(
+        {
+            "_bucket": F.timestamp_micros(micros("date") - F.col("_into") + F.col("_part") * width),
+            **{f"_s_{a}": total(a) for a in arrays},
+            **{f"_c_{a}": F.coalesce(F.size(a), F.lit(0)) for a in arrays},
+        }
+    ).drop("_n_row", "_into", "_from", *arrays)
+
+
 def core_10s(core_current: DataFrame, windows_b: DataFrame) -> DataFrame:
     """Core navigation (32 Hz) and ozone/humidity (1 Hz) means per flight and 10 s bucket.
 
-    Rows inside the airborne window are shuffled once on ``(flight, row bucket)``;
-    repeats are dropped and samples unpacked within that partitioning.  Each sample
-    is bucketed by its own time, so a partial sum per (row bucket, sample bucket)
-    is merged by a small second aggregate; a bucket exists when it holds a sample.
+    Rows inside the airborne window are reduced to sums and counts where they are read, then
+    shuffled once by flight and bucket, where repeated rows are dropped and the rest added up.
+    A bucket exists when it holds a sample.
     """
     w = windows_b.select("flightNumber", "startDate", "endDate")
+    slow = ("O3_TECO", "RH_LIQ")
     rows = (
         core_current.join(w, "flightNumber")
         .where(F.col("date").between(F.col("startDate"), F.col("endDate")))
-        .select("flightNumber", "date", *FAST_CORE_VARIABLES, "O3_TECO", "RH_LIQ")
-        .withColumn("_rb", floor_time("date", 10))
-        .repartition("flightNumber", "_rb")
-        .dropDuplicates(["flightNumber", "_rb", "date"])
-    )
-    samples = unpack_samples(rows, outer=True).withColumn(
-        "_sb", F.coalesce(floor_time("_sample_time", 10), F.col("_rb"))
+        .select("flightNumber", "date", *FAST_CORE_VARIABLES, *[nan_to_null(v).alias(v) for v in slow])
     )
-    row_level = F.col("_j").isNull() | (F.col("_j") == 0)
-    slow = {v: nan_to_null(F.when(row_level, F.col(v))) for v in ("O3_TECO", "RH_LIQ")}
-    partial_aggs = [F.count("_j").alias("_n")]
-    for v in FAST_CORE_VARIABLES:
-        partial_aggs += [F.sum(v).alias(f"_s_{v}"), F.count(v).alias(f"_c_{v}")]
-    for v, expr in slow.items():
-        partial_aggs += [F.sum(expr).alias(f"_s_{v}"), F.count(expr).alias(f"_c_{v}")]
-    partial = samples.groupBy("flightNumber", "_rb", "_sb").agg(*partial_aggs)
-    names = [*FAST_CORE_VARIABLES, "O3_TECO", "RH_LIQ"]
-    final = partial.groupBy("flightNumber", F.col("_sb").alias("date")).agg(
+    key = ["flightNumber", "_bucket"]
+    parts = sample_sums(rows).repartition(*key).dropDuplicates([*key, "date"])
+    # A row's slow values count once, in the bucket of its own time.
+    own = {v: F.when(F.col("_part") == 0, F.col(v)) for v in slow}
+    buckets = parts.groupBy(*key).agg(
         F.sum("_n").alias("_n"),
-        *[F.try_divide(F.sum(f"_s_{v}"), F.sum(f"_c_{v}")).alias(v) for v in names],
+        *[F.try_divide(F.sum(f"_s_{v}"), F.sum(f"_c_{v}")).alias(v) for v in FAST_CORE_VARIABLES],
+        *[F.avg(x).alias(v) for v, x in own.items()],
     )
-    return final.where(F.col("_n") > 0).select("flightNumber", "date", *names)
+    return buckets.where(F.col("_n") > 0).select("flightNumber", F.col("_bucket").alias("date"), *FAST_CORE_VARIABLES, *slow)
 
 
 # --------------------------------------------------------------------------- nitrates

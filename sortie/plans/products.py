@@ -21,6 +21,7 @@ from sortie.plans import reports
 from sortie.plans.feeds import Campaign
 from sortie.operators import clipping, density, sizedist, spatial
 from sortie.operators.joins import bounded_broadcast, materialize
+from sortie.operators.revisions import latest_revision
 from sortie.sources import particles
 from sortie.session import pin_utc, scratch_path, table_path
 from sortie.streaming import incremental
@@ -350,14 +351,14 @@ def size_distributions_on_grid(spark: SparkSession, root: str) -> DataFrame:
     return sizedist.size_distributions_on_grids(scans, sizedist.bins_from_bounds(c.tables.size_bounds))
 
 
-def merge_size_distributions(spark: SparkSession, root: str) -> DataFrame:
-    """The merged table with particle-size distributions on the standard grid beside the other aerosols."""
+def merge_size_distributions(spark: SparkSession, root: str, grid: str = "standard") -> DataFrame:
+    """The merged table with particle-size distributions on a named grid beside the other aerosols."""
     c = campaign(spark, root)
+    bins = sizedist.bins_from_bounds(c.tables.size_bounds.where(F.col("grid") == grid))
+    if bins.isEmpty():
+        raise ValueError(f"size_bounds has no bins for the grid {grid!r}")
     scans = sizedist.parse_size_scans(c.tables.instrument_text)
-    grid = sizedist.bins_from_bounds(c.tables.size_bounds).where(F.col("grid") == "standard")
-    regridded = sizedist.size_distributions_on_grids(scans, grid)
-    totals = scans.select("path", "scan", "total")
-    size_10s = feeds.size_distributions_10s(regridded.join(totals, ["path", "scan"]), c.flights())
+    size_10s = feeds.size_distributions_10s(sizedist.size_distributions_on_grids(scans, bins, carried=("total",)), c.flights())
     return c.merged_series().join(size_10s, ["flightNumber", "date"], "left")
 
 
@@ -433,7 +434,8 @@ def nitrate_time_slice(spark: SparkSession, root: str, flight: str | None = None
         flight = first["flightNumber"]
         t0 = first["startDate"]
         t1 = t0 + datetime.timedelta(seconds=5500)
-    return audits.nitrate_time_slice(c.nitrate_current(), flight, t0, t1, names)
+    current = latest_revision(c.tables.nitrate_samples.where(F.col("flightNumber") == flight))
+    return audits.nitrate_time_slice(current, flight, t0, t1, names)
 
 
 def compare_resolutions(spark: SparkSession, root: str, flight: str | None = None, segments=None) -> DataFrame:

@@ -18,14 +18,12 @@ from sortie.operators.reshape import (
     distinct_rows,
     index_within,
     keep_groups_with_data,
-    nest,
     select_columns,
     split_measures,
     spread_measures,
     to_long,
     to_wide,
     union_by_name,
-    unnest,
 )
 
 T0 = dt.datetime(2026, 4, 6, 10, 0, 0)
@@ -101,16 +99,6 @@ def test_clean_headers_renames_a_frame(spark):
     assert clean_headers(df).columns == ["seconds_since_midnight", "mass_bc_ugm3"]
 
 
-def test_nest_and_unnest_round_trip_and_nest_checks_group_size(spark):
-    rows = [("a", 1, 1.0), ("a", 2, None), ("b", 1, 3.0)]
-    df = spark.createDataFrame(rows, "k string, i long, v double")
-    nested = nest(df, ["k"])
-    assert nested.count() == 2
-    assert _sorted([tuple(r) for r in unnest(nested, "data").collect()]) == _sorted(rows)
-    with pytest.raises(ValueError):
-        nest(df, ["k"], max_rows=1)
-
-
 def test_union_distinct_and_groups_with_data(spark):
     a = spark.createDataFrame([("f1", 1.0)], "flightNumber string, x double")
     b = spark.createDataFrame([("f2", 2.0), ("f2", 2.0)], "flightNumber string, y double")

@@ -21,7 +21,7 @@ from sortie.operators.timeseries import (
     resample_uncertainty,
     weighted_aggregates,
 )
-from sortie.plans import bottles
+from sortie.plans import bottles, feeds
 
 T0 = dt.datetime(2026, 4, 19, 8, 0, 0)
 
@@ -218,3 +218,21 @@ def test_scans_with_a_missing_count_are_quarantined(spark):
     one_missing = sizedist.parse_size_scans(_size_file(spark, ["1,,3", "4,5,6"]))
     rows = one_missing.collect()
     assert [r["scan"] for r in rows] == [2] and rows[0]["seconds_since_midnight"] == 200.0
+
+
+@pytest.mark.parametrize("pole", [90.0, -90.0])
+def test_a_region_around_a_pole_holds_the_pole(spark, pole):
+    lat = pole - math.copysign(10.0, pole)
+    ring = [("cap", i + 1, lat, lon) for i, lon in enumerate([0.0, 90.0, 180.0, -90.0, 0.0])]
+    cap = spatial.build_polygons(spark.createDataFrame(ring, "region string, vertex long, lat double, lon double"))
+    points = [(0, 45.0, pole), (1, -170.0, pole - math.copysign(2.0, pole)), (2, 30.0, -pole), (3, 30.0, pole - math.copysign(20.0, pole))]
+    tagged = spatial.tag_regions(spark.createDataFrame(points, "i int, LON_GIN double, LAT_GIN double"), cap)
+    assert {r["i"]: r["region"] for r in tagged.collect()} == {0: "cap", 1: "cap", 2: None, 3: None}
+
+
+def test_samples_are_added_up_in_their_own_bucket(spark):
+    rows = [("f1", _ts(9.5), [float(i) for i in range(32)]), ("f1", _ts(3), None), ("f1", _ts(4), [1.0, float("nan"), None])]
+    found = feeds.sample_sums(spark.createDataFrame(rows, "f string, date timestamp, a array<double>"), arrays=("a",))
+    got = sorted((r["date"], r["_part"], r["_bucket"], r["_n"], r["_s_a"], r["_c_a"]) for r in found.collect())
+    late = [(_ts(9.5), 0, _ts(0), 16, 120.0, 16), (_ts(9.5), 1, _ts(10), 16, 376.0, 16)]
+    assert got == [(_ts(3), 0, _ts(0), 0, got[0][4], 0), (_ts(4), 0, _ts(0), 3, 1.0, 1), *late]
