@@ -257,17 +257,17 @@ def score_texts(docs: DataFrame, model: MarkovModel, vocabulary: Vocabulary, cou
         columns = [pa.array(n.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(common), pa.array(likelihood)]
         return pa.StructArray.from_arrays(columns, names=["n_tokens", "n_common", "common", "forward"])
 
-    rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("digest"), F.col(text).alias("text"))
-    tokens = rows.select("key", "digest", F.explode(others("text")).alias("token"))
+    rows = docs.select(F.col(key).alias("key"), F.xxhash64(key, text).alias("digest"), F.col(text).alias("text"))
+    tokens = rows.select("digest", F.explode(others("text")).alias("token"))
     found = tokens.join(counts, "token", "left")
     mark, n = F.col("token") == END, F.coalesce("n", F.lit(0))
     copies = F.count(F.when(mark, 1))
-    rare = found.groupBy("key", "digest").agg(
+    rare = found.groupBy("digest").agg(
         (F.count(F.when(~mark, 1)) / copies).alias("n_other"),
         (F.count(F.when(~mark & (n > 0), 1)) / copies).cast("long").alias("n_other_known"),
         (F.coalesce(F.sum(F.when(~mark, F.log10(n + 0.5))), F.lit(0.0)) / copies).alias("other"),
     )
-    scored = rows.select("key", "digest", forward("text").alias("s")).join(rare, ["key", "digest"])
+    scored = rows.select("key", "digest", forward("text").alias("s")).join(rare, "digest")
     apart = lambda total: F.col("other") - F.col("n_other") * float(np.log10(total))
     return scored.select(
         F.col("key").alias(key),
