@@ -329,6 +329,13 @@ def parse_size_scans(spark: SparkSession, root: str) -> DataFrame:
     return sizedist.parse_size_scans(campaign(spark, root).tables.instrument_text)
 
 
+def incomplete_size_scans(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
+    """Particle-size scans with missing counts, written to a quarantine table and read back."""
+    target = quarantine_path or scratch_path(spark, "incomplete-size-scans")
+    build_plans.write_table(sizedist.incomplete_size_scans(campaign(spark, root).tables.instrument_text), target)
+    return build_plans.read_table(spark, target)
+
+
 def size_bins_from_bounds(spark: SparkSession, root: str) -> DataFrame:
     """log10 diameter bins between consecutive lower bounds of each named grid."""
     return sizedist.bins_from_bounds(campaign(spark, root).tables.size_bounds)

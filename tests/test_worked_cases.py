@@ -21,7 +21,7 @@ from sortie.operators.timeseries import (
     resample_uncertainty,
     weighted_aggregates,
 )
-from sortie.plans import bottles, feeds
+from sortie.plans import bottles, feeds, products
 
 T0 = dt.datetime(2026, 4, 19, 8, 0, 0)
 
@@ -236,3 +236,17 @@ def test_samples_are_added_up_in_their_own_bucket(spark):
     got = sorted((r["date"], r["_part"], r["_bucket"], r["_n"], r["_s_a"], r["_c_a"]) for r in found.collect())
     late = [(_ts(9.5), 0, _ts(0), 16, 120.0, 16), (_ts(9.5), 1, _ts(10), 16, 376.0, 16)]
     assert got == [(_ts(3), 0, _ts(0), 0, got[0][4], 0), (_ts(4), 0, _ts(0), 3, 1.0, 1), *late]
+
+
+def test_incomplete_scans_name_their_missing_channels(spark):
+    text = _size_file(spark, ["1,2,3", "5,,NaN"])
+    rows = sizedist.incomplete_size_scans(text).collect()
+    assert [(r["scan"], r["n_channels"], r["n_missing"], r["missing_channels"]) for r in rows] == [(2, 3, 2, [2, 3])]
+    assert [r["scan"] for r in sizedist.parse_size_scans(text).collect()] == [1]
+
+
+def test_every_size_scan_is_complete_or_set_aside(spark, data_dir):
+    root = str(data_dir / "sf0.1")
+    aside = products.incomplete_size_scans(spark, root).select("path", "scan")
+    parsed = products.parse_size_scans(spark, root).select("path", "scan")
+    assert aside.count() > 0 and aside.intersect(parsed).isEmpty()
