@@ -110,6 +110,17 @@ def test_near_copies_share_the_least_key(spark, empty):
     assert near_copy_classes(empty).collect() == []
 
 
+def test_near_copies_among_pages_of_one_form_are_found(spark):
+    def page(i):
+        picked = random.Random(i)
+        return " ".join(words(2 * part + (picked.random() < 0.12), 10) for part in range(150))
+
+    # Any two pages are less than 0.78 alike, but for the last 20 and their copies.
+    rows = [(i, page(i)) for i in range(200)] + [(i + 20, f"{page(i)} another last line") for i in range(180, 200)]
+    found = {r.doc_id: r.class_id for r in near_copy_classes(table(spark, rows)).collect()}
+    assert found == {k: k - 20 if k >= 200 else k for k, _ in rows}
+
+
 def test_batches_hold_every_row_within_the_budget(docs, empty):
     rows = pack_batches(docs, batch_tokens=100, buckets=3, carried=("text",)).collect()
     assert Counter((r.doc_id, r.document.text) for r in rows) == Counter(TEXTS)
