@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql import Window as W
+from pyspark.sql.types import BinaryType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from sortie.llm.words import Words, split_words
 
-# Documents that are handled together, and bytes of window hashes that one task compares.
+# Documents, and bytes of their texts, that are handled together; bytes of window hashes that one task compares.
 BLOCK_ROWS = 512
+BLOCK_BYTES = 16 << 20
 BUCKET_BYTES = 8 << 20
 
 
@@ -33,6 +36,51 @@ def _by_bucket(distinct: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarr
     return np.argsort(bucket, kind="stable"), np.searchsorted(np.sort(bucket), np.arange(buckets + 1))
 
 
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """``rows`` (at, words, row) with ``block``, which ascends with ``at`` and then with ``words``.
+
+    A block has at most ``BLOCK_ROWS`` rows, and ``BLOCK_BYTES`` of text beyond its first one.
+    Keys are cut where their running counts fill a block; the rows of a key that
+    fills more than one are cut by their texts.  Rows without a key come last.
+    """
+    size = F.coalesce(F.octet_length("words"), F.lit(0)).cast("long")
+    keys = rows.where("at is not null").groupBy("at").agg(F.count("*").alias("n"), F.sum(size).alias("size"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = total = None
+        for batch in batches:
+            first, split = [], []
+            for i, (more, long) in enumerate(zip(batch["n"].to_pylist(), batch["size"].to_pylist())):
+                wide = more > 1 and (more > BLOCK_ROWS or long > BLOCK_BYTES)
+                if n is None or wide or n + more > BLOCK_ROWS or total + long > BLOCK_BYTES:
+                    first.append(i)
+                    split.append(wide)
+                    n = total = 0
+                n, total = (None, None) if wide else (n + more, total + long)
+            yield pa.record_batch([batch["at"].take(pa.array(first, pa.int64())), pa.array(split, pa.bool_())], names=["at", "split"])
+
+    kinds = StructType([keys.schema["at"], StructField("split", BooleanType())])
+    edges = keys.repartitionByRange("at").sortWithinPartitions("at").mapInArrow(cut, kinds).toArrow().sort_by("at")
+    shared = rows.sparkSession.sparkContext.broadcast((edges["at"].to_numpy(), edges["split"].to_numpy()))
+
+    @F.arrow_udf("struct<part: bigint, split: boolean>")
+    def place(column: pa.Array) -> pa.Array:
+        first, split = shared.value
+        part = np.full(len(column), len(first), dtype=np.int64)
+        known = column.is_valid().to_numpy(zero_copy_only=False)
+        part[known] = np.searchsorted(first, column.drop_null().to_numpy(zero_copy_only=False), side="right") - 1
+        return pa.StructArray.from_arrays([pa.array(part), pa.array(np.append(split, True).astype(bool)[part])], names=["part", "split"])
+
+    placed = rows.withColumn("place", place("at"))
+    start = F.shiftleft(F.col("place.part"), 32)
+    whole = placed.where("not place.split").withColumn("block", start)
+    if not edges["split"].to_numpy().any() and rows.where("at is null").isEmpty():
+        return whole.drop("place")
+    order = W.partitionBy("place.part").orderBy("words").rowsBetween(W.unboundedPreceding, W.currentRow)
+    full = F.floor((F.count("*").over(order) - 1) / BLOCK_ROWS) + F.floor(F.sum(size).over(order) / BLOCK_BYTES)
+    return whole.union(placed.where("place.split").withColumn("block", start + full)).drop("place")
+
+
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 20, result: str = "repeats") -> DataFrame:
     """``docs`` with a struct of what is left when repeated passages are removed.
 
@@ -43,7 +91,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
 
     ``result`` holds ``n_words``, ``n_removed``, ``kept`` (the remaining words joined by one
     space) and ``kept_sha256``.  Null and empty texts have no words.  Rows that share a key are
-    ordered by their text.  A column already named ``result`` is replaced.
+    ordered by their text; rows without one come last.  A column already named ``result`` is replaced.
 
     Documents are taken in blocks of neighbouring keys.  A block sends each different window
     once, as a 64-bit hash, to the bucket of that hash; the bucket answers with one bit for
@@ -53,13 +101,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     spark = docs.sparkSession
     docs = docs.drop(result)
     names = docs.columns
-    low, high, n, size = docs.agg(F.min(key), F.max(key), F.count("*"), F.sum(F.octet_length(text))).first()
-    width = max(1, round(((high or 0) - (low or 0) + 1) / max(n, 1) * BLOCK_ROWS))
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0]
     # About six bytes of text make a word, and so a window of eight bytes.
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int((size or 0) * 8 / 6 / BUCKET_BYTES) + 1)
 
     row = F.struct(*[F.col(f"`{c}`") for c in names])
-    rows = docs.select(F.floor((F.col(key) - F.lit(low)) / width).cast("long").alias("block"), F.col(key).alias("at"), F.col(text).alias("words"), row.alias("row"))
+    rows = _in_blocks(docs.select(F.col(key).alias("at"), F.col(text).alias("words"), row.alias("row")))
     rows = rows.repartition("block")
 
     def send(block: pa.Table) -> pa.Table:

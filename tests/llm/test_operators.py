@@ -22,7 +22,7 @@ from sortie.llm.language_model import count_tokens, learn_vocabulary, score_text
 from sortie.llm.near_copies import near_copy_classes
 from sortie.llm.packing import pack_batches
 from sortie.llm.quality import fit_rules, score_quality
-from sortie.llm.repeats import remove_repeats
+from sortie.llm.repeats import BLOCK_ROWS, _in_blocks, remove_repeats
 from sortie.llm.toxicity import fit_toxicity, score_toxicity
 from sortie.llm.warc import read_archives, write_archives
 
@@ -97,6 +97,16 @@ def test_repeats_equal_a_search_of_all_earlier_windows(docs, empty):
     assert remove_repeats(empty).collect() == []
 
 
+def test_blocks_are_bounded_for_any_spread_of_keys(spark):
+    keys = [*range(3000), 10**15, *[7] * 1500, *[None] * 1100]
+    made = [(k, words(i, 5), i) for i, k in enumerate(keys)]
+    rows = _in_blocks(spark.createDataFrame(made, "at long, words string, row long")).collect()
+    assert sorted(r.row for r in rows) == list(range(len(keys)))
+    assert max(Counter(r.block for r in rows).values()) <= BLOCK_ROWS
+    order = sorted(rows, key=lambda r: (r.at is None, r.at or 0, r.words))
+    assert [r.block for r in order] == sorted(r.block for r in rows)
+
+
 def test_near_copies_share_the_least_key(spark, empty):
     base = words(10, 400).split()
     edited, turned = [*base[:200], "new", "words", *base[200:]], [*base[200:], *base[:200]]
