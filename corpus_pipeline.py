@@ -26,10 +26,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of copies and near copies, that with the least id."""
+    """Keep one document of each class of copies and near copies, that with the least id.
+
+    Each different pair of id and text is a document of its own, so that a missing or repeated
+    id costs no text.  Documents without an id come after all others.
+    """
     checkpoint_root(spark)
-    first = near_copy_classes(docs).select(F.col("class_id").alias("doc_id")).distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    last = F.lit(2**63 - 1)
+    row = F.struct(F.coalesce("doc_id", last).alias("id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text"))
+    keyed = docs.withColumn("_row", row)
+    first = near_copy_classes(keyed, key="_row").select(F.col("class_id").alias("_row")).distinct()
+    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
