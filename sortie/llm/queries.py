@@ -13,6 +13,7 @@ from sortie.llm.packing import pack_batches
 from sortie.llm.quality import fit_rules, score_quality
 from sortie.llm.repeats import remove_repeats
 from sortie.llm.samples import labelled_sample
+from sortie.llm.secret_scan import find_secrets, fit_secrets, labelled_candidates
 from sortie.llm.toxicity import fit_toxicity, score_toxicity
 from sortie.llm.warc import read_archives, write_archives
 from sortie.session import checkpoint_root, scratch_path
@@ -99,3 +100,15 @@ def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     vocabulary = learn_vocabulary(counts)
     scored = score_texts(docs, train(learned, vocabulary), vocabulary, counts)
     return scored.withColumn("held_out", held_out(5, 1))
+
+
+def secret_findings(spark: SparkSession, root: str) -> DataFrame:
+    """The secrets of every document: how many the patterns find, and all spans with those learned beside them."""
+    checkpoint_root(spark)
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    network = fit_secrets(labelled_candidates(docs))
+    found = docs.select("doc_id", find_secrets(network, "text").alias("spans"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    known = F.filter("spans", lambda s: s["kind"] != "learned")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(known), 256).alias("base_sha256"), listed("spans").alias("spans"))
