@@ -68,6 +68,16 @@ def archive_file_parts(path) -> dict[str, Column]:
 MEASURE_SUFFIXES = ("_uncertainty_ppb_v", "_ppb_v", "_flag")
 
 
+def measured_species(columns, suffixes=MEASURE_SUFFIXES) -> list[str]:
+    """The species that the bottle results have columns for, in the order of the columns."""
+    found = {}
+    for name in columns:
+        suffix = next((s for s in MEASURE_SUFFIXES if name.endswith(s)), None)
+        if suffix in suffixes:
+            found[name.removesuffix(suffix)] = True
+    return list(found)
+
+
 def parse_measure_name(name) -> tuple[Column, Column]:
     """Split a bottle column name into (species, statistic): value, uncertainty or flag."""
     n = _c(name)

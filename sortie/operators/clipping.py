@@ -1,11 +1,8 @@
 """Iterative sigma clipping per group, for background levels of a noisy series.
 
-Each round is one distributed aggregate (mean and sample standard deviation of
-the values still kept, per group) and one broadcast join of those per-group
-statistics back to the values.  Groups converge independently: a group whose
-kept set did not change keeps it for every later round, so the loop stops when
-no group changed.  The kept-set table is checkpointed every round, which bounds
-its lineage and lets a lost executor recompute only the last round.
+What a round keeps of a group is always an interval, so a round passes on only two
+bounds and a few counts for each group.  The values are stored once and never rewritten.
+Each round is one aggregate over them, with the small table of bounds joined in.
 """
 
 from __future__ import annotations
@@ -28,33 +25,36 @@ def sigma_clip(values: DataFrame, by: Sequence[str], x: str = "x", nsigma: float
     that removed at least one value.
     """
     by = list(by)
-    kept = materialize(values.select(*by, x).withColumn("_keep", F.lit(True)))
-    rounds = None
+    stored = materialize(values.select(*by, x))
+    state = None
     while True:
-        stats = kept.where("_keep").groupBy(*by).agg(
-            F.avg(x).alias("_m"), F.stddev_samp(x).alias("_s"), F.count(F.lit(1)).alias("_n"), (F.min(x) == F.max(x)).alias("_equal")
+        if state is None:
+            rows, inside = stored, F.lit(True)
+            before = [F.count(F.lit(1)).alias("n_total"), F.lit(None).cast("long").alias("_before"), F.lit(0).cast("long").alias("rounds")]
+        else:
+            limits = state.select(*by, "_low", "_high", F.col("n_total").alias("_total"), F.col("n_kept").alias("_n"), F.col("rounds").alias("_rounds"))
+            rows = stored.join(limits, by)
+            inside = F.coalesce(F.col(x) >= F.col("_low"), F.lit(True)) & F.coalesce(F.col(x) <= F.col("_high"), F.lit(True))
+            before = [F.max("_total").alias("n_total"), F.max("_n").alias("_before"), F.max("_rounds").alias("rounds"), F.max("_low").alias("_l"), F.min("_high").alias("_h")]
+        kept = F.when(inside, F.col(x))
+        stats = rows.groupBy(*by).agg(
+            F.avg(kept).alias("background"), F.stddev_samp(kept).alias("sd"), F.count(F.when(inside, True)).alias("n_kept"),
+            (F.min(kept) == F.max(kept)).alias("_equal"), *before,
         )
-        stats = bounded_broadcast(stats)
+        if state is None:
+            stats = stats.withColumns({"_l": F.lit(None).cast("double"), "_h": F.lit(None).cast("double")})
         # The mean of equal values can be off by a rounding error while their deviation is 0.
-        within = F.col("_equal") | (F.abs(F.col(x) - F.col("_m")) <= nsigma * F.col("_s"))
-        step = kept.join(stats, by, "left").withColumn(
-            "_next", F.col("_keep") & ((F.col("_n") < 2) | F.coalesce(within, F.lit(True)))
+        reach = F.when((F.col("n_kept") >= 2) & ~F.col("_equal") & ~F.isnan("sd"), nsigma * F.col("sd"))
+        removed = F.coalesce(F.col("n_kept") < F.col("_before"), F.lit(False))
+        state = bounded_broadcast(
+            stats.withColumns(
+                {
+                    "_low": F.greatest(F.col("_l"), F.col("background") - reach),
+                    "_high": F.least(F.col("_h"), F.col("background") + reach),
+                    "rounds": F.col("rounds") + removed.cast("long"),
+                    "_open": F.col("_before").isNull() | removed,
+                }
+            ).drop("_l", "_h", "_equal", "_before")
         )
-        changes = step.groupBy(*by).agg(F.count(F.when(F.col("_keep") & ~F.col("_next"), True)).alias("_removed"))
-        changes = materialize(changes.where(F.col("_removed") > 0).select(*by, F.lit(1).alias("_r")))
-        if changes.isEmpty():
-            break
-        kept = materialize(step.select(*by, x, F.col("_next").alias("_keep")))
-        rounds = changes if rounds is None else rounds.unionByName(changes)
-        rounds = materialize(rounds.groupBy(*by).agg(F.sum("_r").alias("_r")))
-    totals = kept.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n_total"),
-        F.count(F.when(F.col("_keep"), True)).alias("n_kept"),
-        F.avg(F.when(F.col("_keep"), F.col(x))).alias("background"),
-        F.stddev_samp(F.when(F.col("_keep"), F.col(x))).alias("sd"),
-    )
-    if rounds is None:
-        return totals.withColumn("rounds", F.lit(0).cast("long"))
-    return totals.join(bounded_broadcast(rounds), by, "left").select(
-        *by, "background", "sd", "n_total", "n_kept", F.coalesce(F.col("_r"), F.lit(0)).cast("long").alias("rounds")
-    )
+        if state.where("_open").isEmpty():
+            return state.select(*by, "background", "sd", "n_total", "n_kept", "rounds")

@@ -265,3 +265,54 @@ def compare_resolutions(ten_hz: DataFrame, merged: DataFrame, flight: str, day,
         lod_flag("mr", "u", "lod").alias("lod_flag"),
     ).where(F.col("lod_flag").isNotNull())
 
+
+
+# ------------------------------------------------------------------ reissued files
+
+
+def _sample_changes(variable: Column, old: Column, new: Column) -> Column:
+    """Counts and differences of two arrays of samples, position by position; NaN is a missing sample."""
+    clean = lambda samples: F.transform(F.coalesce(samples.cast("array<double>"), F.array().cast("array<double>")), lambda x: F.when(~F.isnan(x), x))
+    known = lambda samples: F.size(F.filter(clean(samples), lambda x: x.isNotNull())).cast("long")
+    pairs = F.zip_with(clean(old), clean(new), lambda a, b: F.when(a.isNotNull() & b.isNotNull(), F.struct((b - a).alias("by"), (a != b).alias("changed"))))
+    both = F.filter(pairs, lambda p: p.isNotNull())
+    return F.struct(
+        variable.alias("variable"),
+        known(old).alias("n_old"),
+        known(new).alias("n_new"),
+        F.size(both).cast("long").alias("n_both"),
+        F.size(F.filter(both, lambda p: p["changed"])).cast("long").alias("n_changed"),
+        F.aggregate(both, F.lit(0.0), lambda s, p: s + p["by"]).alias("change"),
+        F.array_max(F.transform(both, lambda p: F.abs(p["by"]))).alias("largest"),
+    )
+
+
+def revision_changes(feeds: dict[str, DataFrame]) -> DataFrame:
+    """How far each variable of a flight moved between its latest revision and the one before.
+
+    ``feeds`` maps a feed's name to its rows of all revisions.  Rows of the two revisions meet at equal times,
+    and array samples at equal positions.  Each pair of rows is reduced to counts and sums
+    before anything is added up by flight.  Flights with a single revision have no row.
+    """
+    out = None
+    for feed, rows in feeds.items():
+        present = rows.groupBy("flightNumber").agg(F.sort_array(F.collect_set("revision"), asc=False).alias("_all")).where(F.size("_all") > 1)
+        last_two = bounded_broadcast(present.select("flightNumber", F.col("_all")[0].alias("new_revision"), F.col("_all")[1].alias("old_revision")))
+        rows = rows.join(last_two, "flightNumber").where(F.col("revision").isin(F.col("new_revision"), F.col("old_revision")))
+        long = "name" in rows.columns
+        values = ["value"] if long else [c for c in rows.columns if c not in ("flightNumber", "date", "revision", "airborne", "new_revision", "old_revision")]
+        keys = ["flightNumber", "old_revision", "new_revision", *(["name"] if long else [])]
+        held = [F.col(c) if rows.schema[c].dataType.typeName() == "array" else F.array(c) for c in values]
+        side = lambda revision: F.first(F.when(F.col("revision") == F.col(revision), F.struct(*[h.alias(c) for h, c in zip(held, values)])), ignorenulls=True)
+        # Rows that are equal in time and revision are copies, so any of them will do.
+        paired = rows.groupBy(*keys, "date").agg(side("old_revision").alias("old"), side("new_revision").alias("new"))
+        changes = F.array(*[_sample_changes(F.col("name") if long else F.lit(c), F.col(f"old.{c}"), F.col(f"new.{c}")) for c in values])
+        counts = ("n_old", "n_new", "n_both", "n_changed")
+        summed = paired.select(*keys[:3], F.inline(changes)).groupBy(*keys[:3], "variable").agg(
+            *[F.sum(n).alias(n) for n in counts],
+            F.try_divide(F.sum("change"), F.sum("n_both")).alias("mean_change"),
+            F.max("largest").alias("max_abs_change"),
+        )
+        summed = summed.select("flightNumber", F.lit(feed).alias("feed"), "variable", "old_revision", "new_revision", *counts, "mean_change", "max_abs_change")
+        out = summed if out is None else out.union(summed)
+    return out

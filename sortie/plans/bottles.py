@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sortie.functions.values import trim_whitespace
+from sortie.functions.names import measured_species
+from sortie.functions.values import classify_species, trim_whitespace
 from sortie.operators.intervals import BIN_COL, interval_bins, point_bin
 from sortie.operators.joins import bounded_broadcast
 from sortie.sources.tables import VOC_SPECIES
@@ -69,18 +70,22 @@ def tidy_lab_results(results: DataFrame, species=VOC_SPECIES) -> DataFrame:
     )
 
 
-def lab_results_long(results: DataFrame, species=VOC_SPECIES) -> DataFrame:
-    """One row per analysis and species with value, uncertainty and flag, all flags kept."""
+def lab_results_long(results: DataFrame) -> DataFrame:
+    """One row per analysis and species with value, uncertainty and flag, all flags kept.
+
+    Species are taken from the column names; a column that a species lacks gives nulls.
+    """
     rows = distinct_results(results)
+    held = lambda name: F.col(name) if name in results.columns else F.lit(None).cast("double")
     entries = F.array(
         *[
             F.struct(
                 F.lit(s).alias("species"),
-                F.col(f"{s}_ppb_v").alias("value"),
-                F.col(f"{s}_uncertainty_ppb_v").alias("uncertainty"),
-                F.col(f"{s}_flag").alias("flag"),
+                held(f"{s}_ppb_v").alias("value"),
+                held(f"{s}_uncertainty_ppb_v").alias("uncertainty"),
+                held(f"{s}_flag").alias("flag"),
             )
-            for s in species
+            for s in measured_species(results.columns)
         ]
     )
     return rows.select(
@@ -129,3 +134,48 @@ def bottle_merge(bottles: DataFrame, merged: DataFrame, flights_b: DataFrame, co
     means = inside.groupBy("_bottle").agg(*[F.avg(c).alias(c) for c in cols])
     joined = bottles.withColumn("_bottle", F.struct(*BOTTLE_KEY)).join(means, "_bottle", "left")
     return joined.select(*BOTTLE_COLUMNS, *[c for c in bottles.columns if c not in BOTTLE_COLUMNS], *cols)
+
+
+# What a bottle's row has of its position; everything else that is averaged is a measurement.
+BOTTLE_POSITION = ("LAT_GIN", "LON_GIN", "ALT_GIN")
+
+
+def bottle_measures(bottles_by_region: DataFrame, species: list[str]) -> DataFrame:
+    """Every measurement of every bottle in long form, nulls kept, marked as a VOC or as another variable."""
+    others = [c for c in BOTTLE_MERGED_AVERAGES if c not in BOTTLE_POSITION]
+    entries = F.array(*[F.struct(F.lit(n).alias("name"), F.col(f"`{n}`").alias("value")) for n in (*species, *others)])
+    long = bottles_by_region.select(*BOTTLE_KEY, "region", F.inline(entries))
+    return long.select(*BOTTLE_KEY, "region", "name", classify_species("name", others).alias("type"), "value")
+
+
+# Gases and aerosols measured on board that a VOC can share a source with.
+TRACERS = ("O3_TECO", "no_mr", "no2_mr", "co2_drymole", "ch4_drymole", "chl", "nh4", "no3", "org", "so4", "mass_bc_ugm3", "n_bc")
+
+
+def voc_tracer_fits(merged_bottles: DataFrame, species=VOC_SPECIES, tracers=TRACERS) -> DataFrame:
+    """Correlation and least-squares line of each VOC against each tracer over all bottles.
+
+    Every bottle gives one row for each pair, and one aggregate with partial sums makes all fits.  A pair
+    without a line (fewer than two bottles, or a constant tracer) has nulls; r also if the VOC is constant.
+    """
+    spark = merged_bottles.sparkSession
+    pairs = [F.struct(F.lit(v).alias("voc"), F.lit(t).alias("tracer"), F.col(v).alias("y"), F.col(t).alias("x")) for v in species for t in tracers]
+    rows = merged_bottles.select(F.inline(F.array(*pairs))).where("x is not null and y is not null")
+    slope = F.try_divide(F.covar_pop("x", "y"), F.var_pop("x"))
+    fits = rows.groupBy("voc", "tracer").agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.min("x") < F.max("x")).alias("line"),
+        (F.min("y") < F.max("y")).alias("varies"),
+        F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")).alias("r"),
+        slope.alias("slope"),
+        (F.avg("y") - slope * F.avg("x")).alias("intercept"),
+    )
+    every = spark.createDataFrame([(v, t) for v in species for t in tracers], "voc string, tracer string")
+    return every.join(fits, ["voc", "tracer"], "left").select(
+        "voc",
+        "tracer",
+        F.coalesce("n", F.lit(0)).alias("n"),
+        F.when(F.col("line") & F.col("varies"), F.col("r")).alias("r"),
+        F.when(F.col("line"), F.col("slope")).alias("slope"),
+        F.when(F.col("line"), F.col("intercept")).alias("intercept"),
+    )

@@ -12,14 +12,16 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sortie.functions.names import measured_species
 from sortie.plans import audits
 from sortie.plans import bottles as bottle_plans
 from sortie.plans import build as build_plans
 from sortie.plans import catalog as catalog_plans
 from sortie.plans import feeds
+from sortie.plans import lags
 from sortie.plans import reports
 from sortie.plans.feeds import Campaign
-from sortie.operators import clipping, density, sizedist, spatial
+from sortie.operators import clipping, clusters, density, sizedist, spatial
 from sortie.operators.joins import bounded_broadcast, materialize
 from sortie.operators.revisions import latest_revision
 from sortie.sources import particles
@@ -506,3 +508,78 @@ def campaign_build(spark: SparkSession, root: str, out: str | None = None) -> Da
     """Build every campaign table in dependency order into ``out`` (a fresh folder by default)."""
     pin_utc(spark)
     return build_plans.build_campaign(spark, root, out or scratch_path(spark, "campaign"))
+
+
+# ------------------------------------------------------------------ inlet delays
+
+
+def _inlet_lags(c: Campaign) -> DataFrame:
+    return lags.inlet_lags(lags.second_means(c.core_current(), c.nitrates_10hz(), c.fgga_current(), c.windows()))
+
+
+def inlet_lags(spark: SparkSession, root: str) -> DataFrame:
+    """Each gas instrument's inlet delay per flight, from its agreement with ozone."""
+    return _inlet_lags(campaign(spark, root))
+
+
+def lag_corrected_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The merged 10 s table with each gas instrument's inlet delay removed."""
+    c = campaign(spark, root)
+    return lags.lag_corrected_merge(c.core_10s(), c.nitrate_current(), c.fgga_current(), [c.tidy_ams(), c.tidy_sp2()], c.windows(), _inlet_lags(c))
+
+
+# ------------------------------------------------------------------ comparisons
+
+
+def bottle_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Every measurement of every bottle in long form, VOCs of the laboratory's columns included."""
+    c = campaign(spark, root)
+    results = c.tables.bottle_results
+    species = measured_species(results.columns, ("_ppb_v",))
+    merged_bottles = bottle_plans.bottle_merge(bottle_plans.tidy_lab_results(results, species), c.merged_series(), c.flights())
+    return bottle_plans.bottle_measures(reports.bottle_regions(merged_bottles, _polygons(c)), species)
+
+
+def voc_tracer_fits(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation and line of every VOC against every gas and aerosol over all bottles."""
+    return bottle_plans.voc_tracer_fits(bottle_merge(spark, root))
+
+
+def plume_enhancement_ratios(spark: SparkSession, root: str) -> DataFrame:
+    """Rise of each gas and aerosol in every NO plume, and its ratio to the rise of CO2."""
+    c = campaign(spark, root)
+    merged = materialize(c.merged_series())
+    values = reports.to_long(merged, ["flightNumber"], list(reports.COMPOSITION)).where("value is not null")
+    backgrounds = clipping.sigma_clip(values, ["flightNumber", "name"], x="value")
+    no_background = clipping.sigma_clip(reports.nitrate_values(c.tidy_nitrates()).where("spec = 'no'"), ["flightNumber", "spec"], x="mr")
+    return reports.plume_enhancement_ratios(merged, no_background, backgrounds)
+
+
+def paired_flight_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """NO and NO2 per region on the two flights of each same-day pair."""
+    c = campaign(spark, root)
+    return reports.paired_flight_comparison(reports.regional_nox(c.merged_series(), _polygons(c)), c.flights())
+
+
+def detection_by_averaging_time(spark: SparkSession, root: str) -> DataFrame:
+    """Share of NO and NO2 above the detection limit at 0.1, 1, 10 and 60 s."""
+    return reports.detection_by_averaging_time(campaign(spark, root).nitrates_10hz())
+
+
+def model_grid_means(spark: SparkSession, root: str) -> DataFrame:
+    """Mean composition of science flights on a latitude, longitude, altitude and hour grid."""
+    return reports.model_grid_means(campaign(spark, root).science_merged())
+
+
+def revision_changes(spark: SparkSession, root: str) -> DataFrame:
+    """How far each variable moved when a flight's file was last reissued."""
+    t = campaign(spark, root).tables
+    nitrates = t.nitrate_samples.drop("seconds_since_midnight")
+    return audits.revision_changes({"core": t.core_samples, "nitrates": nitrates, "fgga": t.fgga_samples})
+
+
+def air_mass_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Merged rows of science flights in three air masses by ozone, humidity and methane."""
+    cols = ["O3_TECO", "RH_LIQ", "ch4_drymole"]
+    rows = campaign(spark, root).science_merged().select("flightNumber", "date", *cols).dropna(subset=cols)
+    return clusters.cluster_rows(rows, cols)

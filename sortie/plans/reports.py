@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sortie.functions.timefn import micros, seconds_between
+from sortie.functions.timefn import floor_time, micros, seconds_between
 from sortie.functions.values import (
     altitude_band,
     describe_sample,
@@ -20,11 +20,13 @@ from sortie.functions.values import (
     is_stratospheric,
     label_values,
     lod_flag,
+    mask_spikes,
     log10_positive,
     pseudo_log,
     round_to,
     sum_species,
 )
+from sortie.operators.joins import bounded_broadcast
 from sortie.operators.quantiles import exact_quantiles
 from sortie.operators.reshape import (
     bin_domain,
@@ -35,7 +37,7 @@ from sortie.operators.reshape import (
     to_long,
 )
 from sortie.operators.spatial import tag_regions, track_path
-from sortie.operators.timeseries import elapsed_seconds, flag_level_flight, flight_window, label_islands, label_runs
+from sortie.operators.timeseries import elapsed_seconds, flag_level_flight, flight_window, label_islands, label_runs, uncertainty_aggregates
 from sortie.sources.tables import VOC_SPECIES
 
 NOX_SPECS = ("no", "no2")
@@ -459,14 +461,19 @@ def nitrate_values(tidy: DataFrame) -> DataFrame:
     return split_species(tidy, ["flightNumber", "date"], stats=("mr",)).where(F.col("mr").isNotNull())
 
 
-def plume_events(merged: DataFrame, background: DataFrame, nsigma: float = 3.0) -> DataFrame:
-    """Runs of consecutive buckets where NO exceeds the flight's clipped background by ``nsigma`` sd."""
+def plume_rows(merged: DataFrame, background: DataFrame, nsigma: float = 3.0) -> DataFrame:
+    """Merged rows where NO exceeds the flight's clipped background by ``nsigma`` sd, each run with its ``_ev``."""
     bg = background.where(F.col("spec") == "no").select("flightNumber", F.col("background").alias("_bg"), F.col("sd").alias("_sd"))
-    rows = merged.select("flightNumber", "date", "no_mr", "no2_mr", "ALT_GIN").join(bg, "flightNumber", "left")
+    rows = merged.join(bg, "flightNumber", "left")
     rows = rows.withColumn(
         "plume", F.coalesce(F.col("no_mr") > F.col("_bg") + nsigma * F.col("_sd"), F.lit(False))
     )
-    ev = label_islands(rows, ["flightNumber"], "date", "plume", out="_ev").where("plume")
+    return label_islands(rows, ["flightNumber"], "date", "plume", out="_ev").where("plume")
+
+
+def plume_events(merged: DataFrame, background: DataFrame) -> DataFrame:
+    """One row for each run of consecutive buckets with NO far above the flight's background."""
+    ev = plume_rows(merged.select("flightNumber", "date", "no_mr", "no2_mr", "ALT_GIN"), background)
     return ev.groupBy("flightNumber", "_ev").agg(
         F.min("date").alias("start"),
         F.max("date").alias("end"),
@@ -475,3 +482,92 @@ def plume_events(merged: DataFrame, background: DataFrame, nsigma: float = 3.0)
         F.max_by("no2_mr", F.struct(F.col("no_mr"), -micros("date"))).alias("no2_at_peak"),
         F.avg("ALT_GIN").alias("mean_alt"),
     ).drop("_ev")
+
+
+# Gases and aerosols of the merged table whose levels are compared between air masses and sources.
+COMPOSITION = ("O3_TECO", "no_mr", "no2_mr", "co2_drymole", "ch4_drymole", "chl", "nh4", "no3", "org", "so4", "mass_bc_ugm3", "n_bc")
+
+
+def plume_enhancement_ratios(merged: DataFrame, no_background: DataFrame, backgrounds: DataFrame, names=COMPOSITION) -> DataFrame:
+    """How far each gas and aerosol rises above its background in every NO plume, and per rise of CO2.
+
+    ``backgrounds`` has a row (flightNumber, name, background) for each variable with values.
+    """
+    known = backgrounds.groupBy("flightNumber").agg(*[F.max(F.when(F.col("name") == n, F.col("background"))).alias(f"_{n}") for n in names])
+    events = plume_rows(merged.select("flightNumber", "date", *names), no_background).groupBy("flightNumber", "_ev").agg(
+        F.min("date").alias("start"), *[F.avg(n).alias(n) for n in names]
+    )
+    rises = {n: F.col(n) - F.col(f"_{n}") for n in names}
+    co2 = F.when(rises["co2_drymole"] > 0, rises["co2_drymole"])
+    entries = [
+        F.struct(F.lit(n).alias("name"), F.col(f"_{n}").alias("background"), F.col(n).alias("plume_mean"), rise.alias("enhancement"), F.try_divide(rise, co2).alias("co2_ratio"))
+        for n, rise in rises.items()
+    ]
+    return events.join(bounded_broadcast(known), "flightNumber", "left").select("flightNumber", "start", F.inline(F.array(*entries)))
+
+
+# ------------------------------------------------------------------ comparisons
+
+
+def paired_flight_comparison(regional: DataFrame, flights: DataFrame) -> DataFrame:
+    """NO and NO2 per region on each flight and on the next one of its day and aircraft.
+
+    A flight without regional rows still pairs, with counts of 0.
+    """
+    order = Window.partitionBy("aircraft", "dateOfFlight").orderBy("startDate", "flightNumber")
+    pairs = flights.where("startDate is not null and aircraft is not null").select(F.col("flightNumber").alias("first_flight"), F.lead("flightNumber").over(order).alias("second_flight"))
+    sides = F.array(F.struct(F.lit("first").alias("side"), F.col("first_flight").alias("flightNumber")), F.struct(F.lit("second").alias("side"), F.col("second_flight").alias("flightNumber")))
+    sides = pairs.where("second_flight is not null").select("first_flight", "second_flight", F.inline(sides))
+    means = regional.groupBy("flightNumber", "region", "spec").agg(F.count(F.lit(1)).alias("n"), F.avg("ALT_GIN").alias("alt"), F.avg("mr").alias("mr"))
+    of = lambda column, side: F.max(F.when(F.col("side") == side, F.col(column))).alias(f"{column}_{side}")
+    both = means.join(bounded_broadcast(sides), "flightNumber").groupBy("first_flight", "second_flight", "region", "spec").agg(
+        *[of(c, s) for c in ("n", "alt", "mr") for s in ("first", "second")]
+    )
+    return both.select(
+        "first_flight", "second_flight", "region", "spec",
+        F.coalesce("n_first", F.lit(0)).alias("n_first"), F.coalesce("n_second", F.lit(0)).alias("n_second"),
+        "alt_first", "alt_second", (F.col("alt_second") - F.col("alt_first")).alias("alt_change"),
+        "mr_first", "mr_second", (F.col("mr_second") - F.col("mr_first")).alias("mr_change"),
+    )
+
+
+AVERAGING_MS = (100, 1000, 10_000, 60_000)
+
+
+def detection_by_averaging_time(fine: DataFrame, averaging_ms=AVERAGING_MS) -> DataFrame:
+    """Share of NO and NO2 buckets above the detection limit for several averaging times.
+
+    Each 0.1 s row counts in one bucket of every clock, in one pass over the feed.
+    """
+    rows = fine.withColumn("mr", mask_spikes("mr")).withColumn("averaging_ms", F.explode(F.array(*[F.lit(ms).cast("long") for ms in averaging_ms])))
+    start = F.floor(micros("date") / (F.col("averaging_ms") * 1000)).alias("_bucket")
+    buckets = rows.groupBy("flightNumber", "spec", "averaging_ms", start).agg(*uncertainty_aggregates("mr", "u", "lod")).withColumn("flag", lod_flag("mr", "u", "lod"))
+    known = lambda c: F.avg(F.when(F.col("flag").isNotNull(), F.col(c)))
+    return buckets.groupBy("flightNumber", "spec", "averaging_ms").agg(
+        F.count(F.lit(1)).alias("n_buckets"),
+        F.count("flag").alias("n_known"),
+        F.count(F.when(~F.col("flag"), True)).alias("n_detected"),
+        F.try_divide(F.count(F.when(~F.col("flag"), True)).cast("double"), F.count("flag").cast("double")).alias("fraction"),
+        known("u").alias("mean_u"),
+        known("lod").alias("mean_lod"),
+    )
+
+
+def model_grid_means(merged_science: DataFrame, degrees: float = 0.5, names=COMPOSITION) -> DataFrame:
+    """Mean composition in cells of latitude, longitude, altitude and hour, as models give it."""
+    placed = merged_science.where("LAT_GIN is not null and LON_GIN is not null and ALT_GIN is not null")
+    cell = lambda c: F.floor(F.col(c) / degrees) * degrees
+    rows = placed.select(
+        "flightNumber", cell("LAT_GIN").alias("lat_cell"), cell("LON_GIN").alias("lon_cell"), round_to("ALT_GIN", -3).alias("alt1000"),
+        floor_time("date", 3600).alias("hour"), *names,
+    )
+    keys = ["lat_cell", "lon_cell", "alt1000", "hour", "name"]
+    long = to_long(rows, ["flightNumber", *keys[:4]], list(names)).where("value is not null")
+    # Sums by flight first: the flights of a cell are then its rows, and none has to be told apart again.
+    by_flight = long.groupBy(*keys, "flightNumber").agg(F.count("value").alias("n"), F.avg("value").alias("m"), (F.var_pop("value") * F.count("value")).alias("s"))
+    n, total = F.sum("n"), F.sum(F.col("n") * F.col("m"))
+    mean = total / n
+    cells = by_flight.groupBy(*keys).agg(n.alias("n"), F.count(F.lit(1)).alias("n_flights"), mean.alias("mean"), F.collect_list(F.struct("n", "m", "s")).alias("parts"))
+    # Squares about the common mean, so that large levels such as CO2 cost no digits.
+    squares = F.aggregate("parts", F.lit(0.0), lambda a, p: a + p["s"] + p["n"] * (p["m"] - F.col("mean")) * (p["m"] - F.col("mean")))
+    return cells.select(*keys, "n", "n_flights", "mean", F.when(F.col("n") > 1, F.sqrt(squares / (F.col("n") - 1))).alias("sd"))

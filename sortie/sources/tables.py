@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from sortie.functions.names import MEASURE_SUFFIXES
 from sortie.session import table_path
 
 FAST_CORE_VARIABLES = (
@@ -97,8 +98,17 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read landed table ``name`` from folder ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Read landed table ``name`` from folder ``root`` with its declared schema.
+
+    Bottle results have three columns for each species that the laboratory reports.  Species
+    beyond the usual ones are found by their column names and read with the same types.
+    """
+    schema, path = SCHEMAS[name], table_path(root, name)
+    if name == "bottle_results":
+        known = set(schema.names)
+        more = [c for c in spark.read.parquet(path).columns if c not in known and c.endswith(MEASURE_SUFFIXES)]
+        schema = T.StructType([*schema, *_fields(*[(c, _dbl) for c in more])])
+    return spark.read.schema(schema).parquet(path)
 
 
 class CampaignTables:

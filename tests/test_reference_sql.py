@@ -67,6 +67,13 @@ WITH_REFERENCE = [
     "flight_summary_stats",
     "nitrate_time_slice",
     "compare_resolutions",
+    "inlet_lags",
+    "bottle_measures",
+    "voc_tracer_fits",
+    "paired_flight_comparison",
+    "detection_by_averaging_time",
+    "model_grid_means",
+    "revision_changes",
 ]
 
 # Products whose inputs carry the dirtiest rows (repeats, NaN, short arrays, header drift).
@@ -86,6 +93,8 @@ ON_ODD_ROWS = [
     "size_distributions",
     "core_quality_report",
     "nitrate_quality_report",
+    "inlet_lags",
+    "revision_changes",
 ]
 
 
