@@ -62,6 +62,34 @@ def flight_windows(core: DataFrame) -> DataFrame:
     )
 
 
+def campaign_flights(flight_list: DataFrame, core: DataFrame, nitrates: DataFrame, fgga: DataFrame) -> DataFrame:
+    """One row per flight: aircraft, kind, airborne window and the newest revision of each feed.
+
+    Every feed is read once for its few columns, and all of them meet in a single aggregate.
+    A window belongs to the newest core revision, so revision and time are compared as one number.
+    """
+    at = micros("date").cast("decimal(18,0)")
+    later = F.when(F.col("airborne"), F.col("revision").cast("decimal(19,0)") * F.lit(10**18).cast("decimal(19,0)"))
+    parts = {
+        "aircraft": "string", "kind": "string", "core_revision": "bigint", "nitrate_revision": "bigint", "fgga_revision": "bigint",
+        "_last": "decimal(38,0)", "_first": "decimal(38,0)",
+    }
+    part = lambda rows, **known: rows.select("flightNumber", *[known.get(c, F.lit(None)).cast(t).alias(c) for c, t in parts.items()])
+    revision = F.col("revision")
+    rows = (
+        part(flight_list, aircraft=F.col("aircraft"), kind=F.col("kind"))
+        .union(part(core, core_revision=revision, _last=later + at, _first=later - at))
+        .union(part(nitrates, nitrate_revision=revision))
+        .union(part(fgga, fgga_revision=revision))
+    )
+    flights = rows.groupBy("flightNumber").agg(*[F.max(c).alias(c) for c in parts])
+    base = F.col("core_revision").cast("decimal(19,0)") * F.lit(10**18).cast("decimal(19,0)")
+    # An older revision's times differ from the newest one's by whole steps of 10^18.
+    time = lambda us: F.when((us > 0) & (us < 10**17), F.timestamp_micros(us.cast("bigint")))
+    flights = flights.withColumns({"startDate": time(base - F.col("_first")), "endDate": time(F.col("_last") - base)}).drop("_first", "_last")
+    return flights.withColumn("dateOfFlight", day_start("startDate"))
+
+
 def flight_dimension(flight_list: DataFrame, windows: DataFrame) -> DataFrame:
     """Flights with aircraft, kind and airborne window (nulls where either side lacks the flight)."""
     return flight_list.join(windows, "flightNumber", "full")
@@ -382,8 +410,26 @@ class Campaign:
     def tidy_sp2(self) -> DataFrame:
         return self._once("tidy_sp2", lambda: tidy_particles(self.tables.instrument_text, self.flights(), "SP2"))
 
+    def _share_flights(self) -> None:
+        """Take windows, aircraft and revisions from one table, as a product of all feeds needs them all."""
+        if "windows" in self._memo:
+            return
+        t = self.tables
+        flights = bounded_broadcast(campaign_flights(t.flight_list, t.core_samples, t.nitrate_samples, t.fgga_samples))
+        window = ["startDate", "endDate", "dateOfFlight"]
+        current = lambda feed, column: feed.join(flights.select("flightNumber", F.col(column).alias("revision")), ["flightNumber", "revision"], "left_semi")
+        shared = {
+            "windows": flights.select("flightNumber", *window).where("startDate is not null"),
+            "flights": flights.where("aircraft is not null or kind is not null or startDate is not null").select("flightNumber", "aircraft", "kind", *window),
+            "core_current": current(t.core_samples, "core_revision"),
+            "nitrate_current": current(t.nitrate_samples, "nitrate_revision"),
+            "fgga_current": current(t.fgga_samples, "fgga_revision"),
+        }
+        self._memo = shared | self._memo
+
     def merged_series(self) -> DataFrame:
         def build() -> DataFrame:
+            self._share_flights()
             merged = merge_feeds(
                 self.core_10s(), [self.tidy_nitrates(), self.fgga_10s(), self.tidy_ams(), self.tidy_sp2()]
             )
@@ -393,8 +439,9 @@ class Campaign:
 
     def science_merged(self) -> DataFrame:
         """Merged rows of flights that are not ground tests."""
+        merged = self.merged_series()
         tests = self.flights().where(F.col("kind") == "test").select("flightNumber")
-        return self.merged_series().join(tests, "flightNumber", "left_anti")
+        return merged.join(tests, "flightNumber", "left_anti")
 
 
 def add_aircraft(df: DataFrame, flights_b: DataFrame, flight_col: str = "flightNumber", out: str = "aircraft") -> DataFrame:

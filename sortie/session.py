@@ -10,11 +10,14 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: timestamps are UTC, AQE re-plans joins and
 # coalesces shuffle partitions at run time and splits skewed join partitions.
+# The last one keeps PySpark from recording the call site of every column expression,
+# which takes longer than the rest of building a plan with many columns.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
