@@ -19,6 +19,7 @@ Quantiles interpolate linearly between order statistics at position
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -56,6 +57,19 @@ def _targets(counts: DataFrame, by: list[str], probs: Sequence[float]) -> DataFr
     )
 
 
+def _range_bin(bins: int) -> Column:
+    """The bin of ``_x`` between ``_lo`` and ``_hi``; infinite values have bins of their own beyond both ends.
+
+    The least and greatest value never share a bin, so every pass narrows the range.
+    """
+    largest = F.lit(sys.float_info.max)
+    lo, hi = F.greatest("_lo", -largest), F.least("_hi", largest)
+    # Half of each value where the whole width would be infinite.
+    part = F.when(hi - lo > largest, 0.5).otherwise(1.0)
+    inner = F.floor(F.try_divide(F.col("_x") * part - lo * part, hi * part - lo * part) * bins).cast("long")
+    return F.when(F.col("_x") < -largest, -1).when(F.col("_x") > largest, bins).otherwise(F.coalesce(F.least(inner, F.lit(bins - 1)), F.lit(0)))
+
+
 def _narrow(vals: DataFrame, by: list[str], targets: DataFrame, bins: int, gather_rows: int) -> DataFrame:
     """Resolve each distinct target rank of each group to its value, exactly."""
     state = targets.select(
@@ -73,8 +87,7 @@ def _narrow(vals: DataFrame, by: list[str], targets: DataFrame, bins: int, gathe
             break
         st = bounded_broadcast(open_.select(*by, "_r", "_lo", "_hi", "_below"))
         inside = _join(vals, st, by).where(F.col("_x").between(F.col("_lo"), F.col("_hi")))
-        width = F.col("_hi") - F.col("_lo")
-        b = F.least(F.floor((F.col("_x") - F.col("_lo")) / width * bins).cast("long"), F.lit(bins - 1))
+        b = _range_bin(bins)
         hist = inside.groupBy(*by, "_r", "_below", b.alias("_b")).agg(
             F.count(F.lit(1)).alias("_c"), F.min("_x").alias("_bmin"), F.max("_x").alias("_bmax")
         )

@@ -84,3 +84,12 @@ def test_extra_aggregates_agree_on_both_paths(spark):
     forced = run(max_group_rows=0, bins=4, gather_rows=8)
     assert forced == run()
     assert [r[3] for r in forced] == [7, 7]
+
+
+def test_large_groups_with_infinite_and_huge_values_end(spark):
+    inf = float("inf")
+    values = [inf] * 3 + [-inf] * 2 + [1.7e308, -1.7e308, 5e-324, 0.0] + [float(i) for i in range(400)]
+    df = spark.createDataFrame([("a", v) for v in values] + [("b", inf)] * 50, "g string, x double")
+    found = _by_group(exact_quantiles(df, ["g"], "x", [0.25, 0.5, 0.75], max_group_rows=0, bins=8, gather_rows=16))
+    assert found["a"][0] == len(values) and np.allclose(found["a"][1], np.quantile(sorted(values), [0.25, 0.5, 0.75]))
+    assert found["b"] == (50, [inf] * 3)
