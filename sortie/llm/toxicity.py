@@ -89,13 +89,13 @@ def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["whole", "entry", "n", "toxic"])
 
 
-def learn_lexicon(sample: DataFrame, label: str, text: str = "text", min_share: float = 0.3, max_entries: int = 20000) -> Lexicon:
+def learn_lexicon(sample: DataFrame, label: str, text: str = "text", min_share: float = 0.3) -> Lexicon:
     """Learn from labelled texts which words mark toxic ones.
 
     A beginning of a word enters if at least ``min_share`` of the texts that have it are
     toxic, and their number is 5 standard deviations above what chance gives.  Whole words that are in 5
     texts or more enter with their own share, which may clear a harmless form of a marked
-    beginning.  Of either kind the ``max_entries`` commonest are kept.
+    beginning.  The size of the lexicon is bounded by that of the sample.
     """
     base = sample.agg(F.avg(label)).first()[0] or 0.0
     counts = sample.select(F.col(label).cast("double").alias("label"), F.col(text).alias("text"))
@@ -105,9 +105,9 @@ def learn_lexicon(sample: DataFrame, label: str, text: str = "text", min_share:
     marked = (F.col("toxic") >= min_share * F.col("n")) & (F.col("toxic") - expected >= 5 * F.sqrt(expected))
     tables = []
     for kept in (counts.where(~F.col("whole") & marked), counts.where(F.col("whole") & (F.col("n") >= 5))):
-        top = kept.orderBy(F.desc("n"), "entry").limit(max_entries).collect()
-        entries = np.array([r["entry"] for r in top], dtype=np.int64).view(np.uint64)
-        shares = np.array([r["toxic"] / r["n"] for r in top], dtype=float)
+        found = kept.select("entry", (F.col("toxic") / F.col("n")).alias("share")).toArrow()
+        entries = found["entry"].to_numpy().astype(np.int64).view(np.uint64)
+        shares = found["share"].to_numpy().astype(float)
         order = np.argsort(entries)
         tables += [entries[order], shares[order]]
     return Lexicon(*tables)
