@@ -60,7 +60,9 @@ def pack_batches(
 ) -> DataFrame:
     """One row per document with its bucket, its batch and its padding.
 
-    The histogram of all lengths decides ``buckets`` boundaries that minimise padding.
+    The histogram of all lengths decides ``buckets`` boundaries that minimise padding.  Its
+    cells are single lengths up to 255 tokens and at most 0.8 % wide above; a boundary is always the
+    real length of the longest document in a cell, and the choice is the best among those.
     Inside a bucket, each batch takes as many documents as fit into ``batch_tokens`` when
     all are padded to the bucket's boundary.  A document longer than the budget makes a
     batch of its own and is never cut.  Buckets are dealt into groups of about
@@ -75,8 +77,8 @@ def pack_batches(
     """
     document = [F.struct(*[F.col(f"`{c}`") for c in carried]).alias("document")] if carried else []
     sized = docs.select(F.col(key), (word_count() if length is None else length).alias("n_tokens"), *document)
-    sized = sized.withColumn("rounded", _rounded(F.col("n_tokens")))
-    histogram = sorted(tuple(r) for r in sized.groupBy("rounded").count().collect())
+    cells = sized.groupBy(_rounded(F.col("n_tokens"))).agg(F.max("n_tokens"), F.count("*"))
+    histogram = sorted((longest, n) for _, longest, n in cells.collect())
     if not histogram:
         histogram = [(1, 1)]
     lengths, counts = (np.array(x, dtype=np.int64) for x in zip(*histogram))
@@ -86,7 +88,7 @@ def pack_batches(
 
     bucket, groups = F.lit(None).cast("long"), F.lit(1).cast("long")
     for bound in reversed(bounds):
-        bucket = F.when(F.col("rounded") <= bound, F.lit(bound).cast("long")).otherwise(bucket)
+        bucket = F.when(F.col("n_tokens") <= bound, F.lit(bound).cast("long")).otherwise(bucket)
     for bound, n in rows.items():
         groups = F.when(F.col("bucket_length") == bound, F.lit(1 + n // group_rows).cast("long")).otherwise(groups)
     placed = sized.withColumn("bucket_length", bucket).withColumn("group", F.pmod(F.xxhash64(key), groups))
