@@ -8,9 +8,11 @@ import regex
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 UNDETERMINED = "und"
 
+_LETTER = regex.compile(r"\p{L}")
 _NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
 
 # Texts are compressed in pieces of this many bytes, so that the dictionary matters throughout a long text.
@@ -20,8 +22,11 @@ PIECE_BYTES = 16384
 def _letters(text: str | None) -> bytes:
     """The distinct words of a text in lower case, without digits and punctuation.
 
-    Repetition compresses well in any language and would hide the dictionary's share.
+    Repetition compresses well in any language and would hide the dictionary's share.  A text
+    without a letter has no words, even if it has combining marks.
     """
+    if not _LETTER.search(text or ""):
+        return b""
     return " ".join(dict.fromkeys(_NOT_LETTERS.sub(" ", text or "").lower().split())).encode()
 
 
@@ -31,21 +36,22 @@ def learn_dictionaries(
     """Raw zstandard dictionary content for each language of labelled ``examples``.
 
     About ``sample_rows`` rows of each language are drawn by a hash of their text, spread
-    over the whole table; each gives an equal share of the dictionary.  Rows without a
-    language or a letter are left out.
+    over the whole table.  The words that most of these whole texts use fill the dictionary, the commonest last,
+    where references to them are shortest.  Rows without a language or a letter are left out.
     """
     rows = examples.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text rlike '\\\\p{L}'")
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
         return {}
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample_rows / n))])
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
-    part = dictionary_bytes // sample_rows * 4
-    sample = rows.where(drawn).select("lang", F.substring("text", 1, part).alias("text")).distinct().collect()
-    texts: dict[str, list[str]] = {k: [] for k in sizes}
-    for r in sorted(sample, key=lambda r: (r["lang"], r["text"])):
-        texts[r["lang"]].append(r["text"])
-    return {k: _letters(" ".join(v))[-dictionary_bytes:] for k, v in sorted(texts.items()) if v}
+    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    words = F.array_distinct(F.split(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}]+", " "), " "))
+    counts = drawn.select("lang", F.explode(words).alias("word")).where("word != ''").groupBy("lang", "word").agg(F.count("*").alias("n"))
+    filled = F.sum(F.octet_length("word") + 1).over(W.partitionBy("lang").orderBy(F.desc("n"), "word").rowsBetween(W.unboundedPreceding, 0))
+    kept: dict[str, list[tuple[int, str]]] = {}
+    for r in counts.withColumn("filled", filled).where(F.col("filled") <= dictionary_bytes).collect():
+        kept.setdefault(r["lang"], []).append((r["n"], r["word"]))
+    return {k: " ".join(word for _, word in sorted(v)).encode() for k, v in sorted(kept.items())}
 
 
 def identify_language(
