@@ -241,3 +241,16 @@ def test_language_is_that_of_the_dictionary_that_compresses_best(spark, docs, em
     assert got == {1: ("aa", True), 2: ("bb", True), 3: ("und", True), 4: ("und", True), 5: ("und", True)}
     assert identify_language(docs, {}).where("language.lang <> 'und'").isEmpty()
     assert identify_language(empty, dictionaries).collect() == []
+
+
+def test_a_bucket_is_as_long_as_its_longest_document(spark):
+    rows = [(i, "a " * n) for i, n in enumerate([2049, 700, 3])]
+    assert [r.padding for r in pack_batches(spark.createDataFrame(rows, "doc_id long, text string")).collect()] == [0, 0, 0]
+
+
+def test_dictionaries_hold_the_commonest_words_of_whole_texts(spark):
+    rows = [("x", f"{words(i, 300)} common") for i in range(20)]
+    found = learn_dictionaries(spark.createDataFrame(rows, "lang string, text string"), dictionary_bytes=40)["x"]
+    assert found.split()[-1] in (b"common", b"w") and b"common" in found.split() and len(found) <= 40
+    marks = spark.createDataFrame([("́̈",)], "text string")
+    assert identify_language(marks, {"x": found}).first().language.lang == "und"
