@@ -515,20 +515,19 @@ class MergedStream:
         self.table = FlightTable(spark, f"{state_dir}/merged", self.COLUMNS)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.cache()
-        try:
-            touched: set[str] = set()
-            for name in FEED_TABLES:
-                part = batch.where(F.col("_feed") == name).select(*[f.name for f in SCHEMAS[name].fields])
-                if part.isEmpty():
-                    continue
-                self.landings[name].write(part, batch_id)
-                if name == "instrument_text":
-                    touched.update(self._flights_of_text(part))
-                else:
-                    touched.update(_keys(part, "flightNumber"))
-        finally:
-            batch.unpersist()
+        # The batch is read once, and no task holds more of it than a split of a file.
+        staged = scratch_path(self.spark, "merged-batch")
+        batch.write.partitionBy("_feed").parquet(staged)
+        touched: set[str] = set()
+        for name in FEED_TABLES:
+            if not path_exists(self.spark, f"{staged}/_feed={name}"):
+                continue
+            part = self.spark.read.schema(SCHEMAS[name]).parquet(f"{staged}/_feed={name}")
+            self.landings[name].write(part, batch_id)
+            if name == "instrument_text":
+                touched.update(self._flights_of_text(part))
+            else:
+                touched.update(_keys(part, "flightNumber"))
         if not touched:
             return
         flights = self._same_aircraft(sorted(touched))

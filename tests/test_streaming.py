@@ -90,6 +90,17 @@ def test_merged_stream_matches_batch_with_feeds_at_different_delays(spark, sf001
     assert out.count() == out.select("flightNumber", "date").distinct().count()
 
 
+def test_merged_stream_holds_no_batch_of_raw_rows_in_memory(spark, sf001, scratch, monkeypatch):
+    held = []
+    flight_list = spark.read.parquet(f"{sf001}/flight_list.parquet")
+    cache = type(flight_list).cache
+    monkeypatch.setattr(type(flight_list), "cache", lambda df: held.append(df.columns) or cache(df))
+    paths = {name: f"{sf001}/{name}.parquet" for name in incremental.FEED_TABLES}
+    out = incremental.stream_merged_series(spark, paths, flight_list, tempfile.mkdtemp(prefix="merged-", dir=scratch))
+    assert out.count() == products.merged_series(spark, sf001).count()
+    assert [c for c in held if c != incremental.MergedStream.COLUMNS] == []
+
+
 def test_size_stream_regrids_each_whole_file_once(spark, sf001, scratch):
     text = spark.read.parquet(f"{sf001}/instrument_text.parquet").where(F.col("path").contains("SMPS_"))
     paths = sorted(r[0] for r in text.select("path").distinct().collect())
