@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ SLICE_BYTES = 2 << 20
 DRAWS = 4
 # A bucket of at most so many classes is settled at once, in the first round and in later ones.
 FEW, FEW_LATER = 8, 64
+# Bits that bound how many shingles two texts can share.
+PARITIES = 1024
 
 
 def _stored(rows: DataFrame) -> DataFrame:
@@ -74,6 +78,15 @@ def _sketch(shingles: np.ndarray, sketches: int, picks: int) -> list[int]:
     return mix(value + mix(np.roll(value, 1))).view(np.int64).tolist()
 
 
+def _parities(shingles: np.ndarray) -> list[int]:
+    """``PARITIES`` bits: whether an odd number of the shingles falls to each.
+
+    Each bit that differs between two texts takes a shingle that only one of them has.
+    """
+    odd = np.bincount((shingles % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def alignment_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     """Aligned shingles of two texts as a share of all their shingles.
 
@@ -240,6 +253,37 @@ def _link_in_buckets(classes: DataFrame, buckets: DataFrame, texts: DataFrame, s
         buckets, few = compared.select("node", F.inline("next")).distinct(), FEW_LATER
 
 
+def _link_the_rest(classes: DataFrame, buckets: DataFrame, prints: DataFrame, texts: DataFrame, size: int, least: float) -> DataFrame:
+    """``classes`` (node, label) after every two texts of a bucket that are still apart were compared.
+
+    ``prints`` (node, shingles, parities) rules out pairs without their texts: texts that reach ``least`` differ in at most
+    (1 - least) / (1 + least) of their shingles together, and so in no more parities.  Of the pairs left,
+    the closest one of each two classes is aligned first, and then all those whose classes are still apart.
+    """
+    known = _stored(buckets.join(classes, "node"))
+    mixed = known.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("bucket")
+    known = _stored(known.join(mixed, "bucket").select("bucket", "node", "label").distinct().join(prints, "node").distinct())
+    left, right = (known.select("bucket", *(F.col(c).alias(f"{side}_{c}") for c in known.columns if c != "bucket")) for side in "ab")
+    apart = reduce(add, (F.bit_count(F.col("a_parities")[i].bitwiseXOR(F.col("b_parities")[i])) for i in range(PARITIES // 64)))
+    both = F.col("a_shingles") + F.col("b_shingles")
+    near = (F.col("a_label") > F.col("b_label")) & (apart * (1 + least) <= both * (1 - least) + 1e-6)
+    pairs = left.join(right, "bucket").where(near).groupBy(F.col("a_node").alias("node"), F.col("b_node").alias("leader"))
+    pairs = _stored(pairs.agg(F.min(apart / both).alias("apart")))
+    tops = classes.select(F.col("node").alias("leader"), F.col("label").alias("to"))
+    for closest in (True, False):
+        ends = pairs.join(classes, "node").join(tops, "leader").where("label != to")
+        if closest:
+            ends = ends.groupBy("label", "to").agg(F.min_by(F.struct("node", "leader"), "apart").alias("pair")).select("pair.*", "label", "to")
+        ends = _stored(ends.withColumn("held", F.array().cast("array<struct<seed: int, bucket: bigint>>")))
+        number = ends.count()
+        if not number:
+            break
+        found = _compared(ends, number, texts, size, least).where("similar").select(F.col("label").alias("node"), F.col("to").alias("leader"))
+        classes = _merge_classes(classes, _stored(found.distinct()))
+        tops = classes.select(F.col("node").alias("leader"), F.col("label").alias("to"))
+    return classes
+
+
 def near_copy_classes(
     docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5, least: float = 0.8, sketches: int = 32, picks: int = 2
 ) -> DataFrame:
@@ -250,8 +294,9 @@ def near_copy_classes(
     For each of ``sketches`` hash functions, the ``picks`` least occurrence-labelled shingles, in
     the order of the text, make a sketch, so texts with the same content in another order
     rarely agree.  Texts that agree in two neighbouring sketches share a bucket, where each is aligned
-    with one leader; those that share more than the leader has meet again.  So the number of pairs
-    grows with the number of texts, for groups of copies as for pages of one form.  Two texts
+    with one leader; those that share more than the leader has meet again.  That connects most copies with
+    about one pair for each text.  In the end every two texts of a bucket that are still in different classes are compared,
+    unless a bound on their common shingles rules them out, so no link within a bucket is lost.  Two texts
     just at ``least`` share each bucket with a chance of about 0.35, and all of them are missed
     in about one case in a million.  A quarter of the buckets is searched first, which
     connects most copies, and the others only where they hold several classes.
@@ -260,13 +305,17 @@ def near_copy_classes(
     if any of its texts is.  A text that only rows without a key have gets no class.
     """
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("struct<buckets: array<bigint>, parities: array<bigint>, shingles: int>")
     def sketch(column: pa.Array) -> pa.Array:
-        found = []
+        found, parities, shingles = [], [], []
         for words in split_words(column):
             values, first = _labelled_shingles(words, shingle)
-            found += [_sketch(x, sketches, picks) for x in np.split(values, first[1:-1])]
-        return pa.array(found, pa.list_(pa.int64()))
+            for x in np.split(values, first[1:-1]):
+                found.append(_sketch(x, sketches, picks))
+                parities.append(_parities(x))
+                shingles.append(len(x))
+        columns = [pa.array(found, pa.list_(pa.int64())), pa.array(parities, pa.list_(pa.int64())), pa.array(shingles, pa.int32())]
+        return pa.StructArray.from_arrays(columns, names=["buckets", "parities", "shingles"])
 
     docs = docs.select(F.col(key).alias("node"), F.coalesce(text, F.lit("")).alias("text"))
     sketched = docs.select("node", F.md5("text").alias("digest"), sketch("text").alias("sketch"))
@@ -274,11 +323,13 @@ def near_copy_classes(
     same = sketched.groupBy("digest").agg(F.min("node").alias("first"))
     copies = _stored(sketched.select("node", "digest").join(same, "digest").select("node", "first"))
     firsts = copies.where("node = first").select("node").distinct()
-    buckets = sketched.join(firsts, "node", "left_semi").select("node", F.posexplode("sketch").alias("seed", "bucket"))
+    buckets = sketched.join(firsts, "node", "left_semi").select("node", F.posexplode("sketch.buckets").alias("seed", "bucket"))
     # A key with different texts ties their classes together.
     tied = copies.groupBy("node").agg(F.max("first").alias("last"), F.min("first").alias("leader")).where("leader < last")
     classes = _merge_classes(firsts.withColumn("label", F.col("node")), tied.select(F.col("last").alias("node"), "leader"))
     for part in (F.col("seed") % 4 == 0, F.col("seed") % 4 > 0):
         classes = _link_in_buckets(classes, buckets.where(part), docs, shingle, least)
+    prints = sketched.select("node", "sketch.parities", "sketch.shingles")
+    classes = _link_the_rest(classes, buckets, prints, docs, shingle, least)
     labels = classes.withColumnRenamed("node", "first")
     return copies.join(labels, "first", "left").select(F.col("node").alias(key), F.coalesce("label", "first").alias("class_id"))

@@ -131,6 +131,21 @@ def test_near_copies_among_pages_of_one_form_are_found(spark):
     assert found == {k: k - 20 if k >= 200 else k for k, _ in rows}
 
 
+def test_near_copies_of_any_member_join_a_large_class(spark):
+    base = words(20, 400).split()
+
+    def edited(text, places, name):
+        return [f"{name}{i}" if i in places else word for i, word in enumerate(text)]
+
+    # Each branch is the base but for one word; each twig is just near its own branch and just not near any other text.
+    rows = [(0, " ".join(base))]
+    for i in range(1, 61):
+        places = random.Random(i).sample(range(4, 396, 5), 9)
+        branch = edited(base, places[:1], f"branch{i}x")
+        rows += [(i, " ".join(branch)), (i + 1000, " ".join(edited(branch, places[1:], f"twig{i}x")))]
+    assert {r.class_id for r in near_copy_classes(table(spark, rows)).collect()} == {0}
+
+
 def test_batches_hold_every_row_within_the_budget(docs, empty):
     rows = pack_batches(docs, batch_tokens=100, buckets=3, carried=("text",)).collect()
     assert Counter((r.doc_id, r.document.text) for r in rows) == Counter(TEXTS)
