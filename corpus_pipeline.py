@@ -11,7 +11,7 @@ from sortie.llm.packing import pack_batches
 from sortie.llm.quality import fit_rules, score_quality
 from sortie.llm.repeats import remove_repeats
 from sortie.llm.samples import labelled_sample
-from sortie.session import checkpoint_root, scratch_path
+from sortie.session import checkpoint_root, scratch_path, small_batches
 
 MIN_QUALITY = 0.7
 
@@ -19,6 +19,7 @@ MIN_QUALITY = 0.7
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
     checkpoint_root(spark)
+    small_batches(spark)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     rules = fit_rules(labelled_sample(docs, labels, "quality"), "quality")
     scored = score_quality(docs, rules, result="_quality")
@@ -41,6 +42,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur earlier in the corpus; other documents keep their text as it is."""
+    small_batches(spark)
     found = remove_repeats(docs, result="_repeats")
     text = F.when(F.col("_repeats.n_removed") > 0, F.col("_repeats.kept")).otherwise(F.col("text"))
     cut = found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
@@ -49,6 +51,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that repeat a good part of a benchmark passage."""
+    small_batches(spark)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     found = benchmark_hits(docs, benchmark, result="_hits")
     return found.where(~F.col("_hits.contaminated")).select(*docs.columns)

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructField, StructType
 
 from sortie.llm.words import Words, mix, split_words
 from sortie.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
-from sortie.session import scratch_path
+from sortie.session import scratch_path, small_batches
 
 # Bytes of text that are aligned at once.
 SLICE_BYTES = 2 << 20
@@ -317,6 +317,7 @@ def near_copy_classes(
         columns = [pa.array(found, pa.list_(pa.int64())), pa.array(parities, pa.list_(pa.int64())), pa.array(shingles, pa.int32())]
         return pa.StructArray.from_arrays(columns, names=["buckets", "parities", "shingles"])
 
+    small_batches(docs.sparkSession)
     docs = docs.select(F.col(key).alias("node"), F.coalesce(text, F.lit("")).alias("text"))
     sketched = docs.select("node", F.md5("text").alias("digest"), sketch("text").alias("sketch"))
     sketched = _stored(sketched)

@@ -8,6 +8,9 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from corpus_pipeline import STAGES, cut_repeats, keep_good, keep_one_of_each, keep_uncontaminated, pack, run
 
 DOCUMENT = "doc_id long, source string, lang string, n_chars long, text string"
@@ -26,6 +29,13 @@ def test_one_of_each_text_stays_whatever_its_id(spark):
     assert Counter((r.doc_id, r.text or "") for r in kept.collect()) == Counter([(1, a), (None, b), (None, c), (3, d), (3, e), (4, "")])
 
 
+def test_python_workers_get_few_texts_at_once(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    keep_one_of_each(spark, spark.createDataFrame([(1, words(1, 60))], "doc_id long, text string"), "")
+    together = F.arrow_udf("int")(lambda column: pa.array([len(column)] * len(column), pa.int32()))
+    assert spark.range(0, 5000, 1, 1).select(together("id").alias("n")).agg(F.max("n")).first()[0] <= 1000
+
+
 def documents(spark, rows):
     return spark.createDataFrame([(i, "web", None, None if t is None else len(t), t) for i, t in rows], DOCUMENT)
 
