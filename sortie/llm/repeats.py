@@ -71,7 +71,8 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
         part[known] = np.searchsorted(first, column.drop_null().to_numpy(zero_copy_only=False), side="right") - 1
         return pa.StructArray.from_arrays([pa.array(part), pa.array(np.append(split, True).astype(bool)[part])], names=["part", "split"])
 
-    placed = rows.withColumn("place", place("at"))
+    # Spark would call a deterministic function once more for the filter, in another Python worker.
+    placed = rows.withColumn("place", place.asNondeterministic()("at"))
     start = F.shiftleft(F.col("place.part"), 32)
     whole = placed.where("not place.split").withColumn("block", start)
     if not edges["split"].to_numpy().any() and rows.where("at is null").isEmpty():

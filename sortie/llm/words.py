@@ -17,7 +17,8 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text handled at once; a longer document makes a chunk of its own.
-CHUNK_BYTES = 1 << 20
+# Each takes several 64-bit numbers, and a Python worker keeps the memory that it once had.
+CHUNK_BYTES = 1 << 18
 
 _BYTE_BASE = np.uint64(0x9E3779B97F4A7C15)
 _WORD_BASE = np.uint64(0xC2B2AE3D27D4EB4F)

@@ -6,12 +6,15 @@ All texts are made up for the tests.
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, cut_repeats, keep_good, keep_one_of_each, keep_uncontaminated, pack, run
+from sortie.llm.repeats import _in_blocks
+from sortie.llm.words import split_words
 
 DOCUMENT = "doc_id long, source string, lang string, n_chars long, text string"
 
@@ -36,6 +39,22 @@ def test_python_workers_get_few_texts_at_once(spark):
     assert spark.range(0, 5000, 1, 1).select(together("id").alias("n")).agg(F.max("n")).first()[0] <= 1000
 
 
+def test_splitting_many_texts_takes_little_memory():
+    column = pa.array([words(i, 2000) for i in range(400)])
+    tracemalloc.start()
+    try:
+        assert sum(len(part.hashes) for part in split_words(column)) == 800_000
+        assert tracemalloc.get_traced_memory()[1] < 32 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_task_needs_one_python_worker_to_place_documents(spark, capsys):
+    rows = spark.createDataFrame([(i, words(i, 5)) for i in range(20)], "at long, words string")
+    _in_blocks(rows.withColumn("row", F.struct("at"))).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def documents(spark, rows):
     return spark.createDataFrame([(i, "web", None, None if t is None else len(t), t) for i, t in rows], DOCUMENT)
 
